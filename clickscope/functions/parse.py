@@ -71,3 +71,9 @@ def empty_to_null(text: Column) -> Column:
 def join_ids(ids: Column) -> Column:
     """An id array as comma-joined text without spaces, NULL for NULL."""
     return F.array_join(F.transform(ids, lambda i: i.cast("string")), ",")
+
+
+def ntz_epoch_seconds(ts: Column) -> Column:
+    """Seconds since 1970-01-01 00:00 of a ``timestamp_ntz`` (no time zone
+    involved, so the value is monotone in the wall-clock time)."""
+    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)

@@ -116,22 +116,25 @@ def filter_sessions(sessions: DataFrame, session_filter: SessionFilter) -> DataF
     return _keep(sessions, session_filter.condition())
 
 
-def task_filter_condition(task_prefix: str = "t") -> Column:
+def task_filter_condition(task_prefix: str = "t", session_prefix: str = "s") -> Column:
     """The same predicates with the parameters taken from task columns.
 
-    Used when many tasks are evaluated in one job: each session row carries
-    the columns of the task it is evaluated for.
+    Used when many tasks are evaluated in one job: each session row (alias
+    ``session_prefix``) is joined to the columns of the task it is evaluated
+    for (alias ``task_prefix``).
     """
     def t(name: str) -> Column:
         return F.col(f"{task_prefix}.{name}")
 
+    def s(name: str) -> Column:
+        return F.col(f"{session_prefix}.{name}")
+
     conds = [
-        t("start_age").isNull() | t("end_age").isNull()
-        | F.col("age").between(t("start_age"), t("end_age")),
-        t("professionals").isNull() | F.array_contains(t("professionals"), F.col("professional")),
-        t("cities").isNull() | F.array_contains(t("cities"), F.col("city")),
-        t("sex").isNull() | (F.col("sex") == t("sex")),
-        t("keywords").isNull() | F.arrays_overlap(F.col("search_keywords"), t("keywords")),
-        t("category_ids").isNull() | F.arrays_overlap(F.col("click_category_ids"), t("category_ids")),
+        t("start_age").isNull() | t("end_age").isNull() | s("age").between(t("start_age"), t("end_age")),
+        t("professionals").isNull() | F.array_contains(t("professionals"), s("professional")),
+        t("cities").isNull() | F.array_contains(t("cities"), s("city")),
+        t("sex").isNull() | (s("sex") == t("sex")),
+        t("keywords").isNull() | F.arrays_overlap(s("search_keywords"), t("keywords")),
+        t("category_ids").isNull() | F.arrays_overlap(s("click_category_ids"), t("category_ids")),
     ]
     return F.coalesce(reduce(lambda a, b: a & b, conds), F.lit(False))
