@@ -29,6 +29,7 @@ class ResultStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._tag = hashlib.sha1(self.root.encode()).hexdigest()[:10]
+        self._registered: set[str] = set()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -38,6 +39,8 @@ class ResultStore:
 
     def _register(self, table: str, df: DataFrame, tag_column: str) -> str:
         name = self._catalog_name(table)
+        if table in self._registered:
+            return name
         fields = [f for f in df.schema.fields if f.name != tag_column]
         tag_type = df.schema[tag_column].dataType.simpleString()
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
@@ -48,29 +51,58 @@ class ResultStore:
             f"USING parquet PARTITIONED BY (`{tag_column}`) LOCATION '{self.path(table)}'"
         )
         self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self._registered.add(table)
         return name
 
+    def ensure(self, table: str, schema, tag_column: str) -> None:
+        """Create an empty table (folder and catalog entry) if it is missing."""
+        self._register(table, self.spark.createDataFrame([], schema), tag_column)
+
     def replace(self, table: str, df: DataFrame, tag_column: str, tag_value) -> None:
         """Replace the rows of one tag value with ``df`` (which must carry only
         that tag value)."""
         name = self._register(table, df, tag_column)
         view = f"clickscope_rows_{uuid.uuid4().hex[:12]}"
         payload = [f"`{c}`" for c in df.columns if c != tag_column]
+        session = df.sparkSession  # a micro-batch frame lives in its own session
         df.where(F.col(tag_column) == F.lit(tag_value)).createOrReplaceTempView(view)
         try:
-            self.spark.sql(
+            session.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION (`{tag_column}` = {_sql_literal(tag_value)}) "
                 f"SELECT {', '.join(payload)} FROM {view}"
             )
         finally:
-            self.spark.catalog.dropTempView(view)
+            session.catalog.dropTempView(view)
+
+    def replace_many(self, table: str, df: DataFrame, tag_column: str, tag_values) -> None:
+        """Replace the rows of every value in ``tag_values`` with those of
+        ``df`` in one write. Values without rows in ``df`` are emptied."""
+        values = sorted(set(tag_values))
+        if not values:
+            return
+        name = self._register(table, df, tag_column)
+        rows = df.where(F.col(tag_column).isin(values))
+        ordered = rows.select(*[c for c in df.columns if c != tag_column], tag_column)
+        (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name))
+        present = {r[0] for r in rows.select(tag_column).distinct().collect()}
+        for value in values:
+            if value not in present:
+                self.replace(table, df.limit(0), tag_column, value)
 
     def replace_task(self, table: str, df: DataFrame, task_id: int) -> None:
         self.replace(table, df, "task_id", int(task_id))
 
     def read(self, table: str, columns: list[str]) -> DataFrame:
-        """The whole table with its columns in ``columns`` order."""
-        return self.spark.read.parquet(self.path(table)).select(*columns)
+        """The whole table with its columns in ``columns`` order.
+
+        The files are read with the registered table's schema, so the tag
+        column keeps its declared type instead of one guessed from folder
+        names.
+        """
+        reader = self.spark.read
+        if self.spark.catalog.tableExists(self._catalog_name(table)):
+            reader = reader.schema(self.spark.table(self._catalog_name(table)).schema)
+        return reader.parquet(self.path(table)).select(*columns)
 
     def read_tag(self, table: str, columns: list[str], tag_column: str, tag_value) -> DataFrame:
         return self.read(table, columns).where(F.col(tag_column) == F.lit(tag_value))
