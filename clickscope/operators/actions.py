@@ -66,3 +66,34 @@ def typed_actions_in_range(raw: DataFrame, start_date: str, end_date: str | None
     """``normalize_actions`` of the rows in the arrival-date range; the range
     predicate is applied to the raw text so it reaches the scan."""
     return normalize_actions(actions_by_date(raw, start_date, end_date))
+
+
+# DuckDB SQL over the raw ``visit_actions`` table giving the typed rows of
+# normalize_actions for an arrival-date range ({start}, {end}, inclusive);
+# the other reference queries build on it. Braces of the regular expressions
+# are doubled for ``str.format``.
+NORMALIZED_ACTIONS_SQL = """
+SELECT CAST(date AS DATE) AS date, user_id, session_id, page_id,
+       CASE WHEN regexp_full_match(action_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN try_strptime(action_time, '%Y-%m-%d %H:%M:%S') END AS action_time,
+       NULLIF(search_keyword, '') AS search_keyword, click_category_id, click_product_id,
+       CASE WHEN len(list_filter(list_transform(list_filter(list_transform(string_split(order_category_ids, ','), lambda x: trim(x, ' ')),
+                  lambda x: regexp_full_match(x, '[0-9]+')), lambda x: TRY_CAST(x AS BIGINT)), lambda x: x IS NOT NULL)) > 0
+       THEN list_filter(list_transform(list_filter(list_transform(string_split(order_category_ids, ','), lambda x: trim(x, ' ')),
+                  lambda x: regexp_full_match(x, '[0-9]+')), lambda x: TRY_CAST(x AS BIGINT)), lambda x: x IS NOT NULL) END AS order_category_ids,
+       CASE WHEN len(list_filter(list_transform(list_filter(list_transform(string_split(order_product_ids, ','), lambda x: trim(x, ' ')),
+                  lambda x: regexp_full_match(x, '[0-9]+')), lambda x: TRY_CAST(x AS BIGINT)), lambda x: x IS NOT NULL)) > 0
+       THEN list_filter(list_transform(list_filter(list_transform(string_split(order_product_ids, ','), lambda x: trim(x, ' ')),
+                  lambda x: regexp_full_match(x, '[0-9]+')), lambda x: TRY_CAST(x AS BIGINT)), lambda x: x IS NOT NULL) END AS order_product_ids,
+       CASE WHEN len(list_filter(list_transform(list_filter(list_transform(string_split(pay_category_ids, ','), lambda x: trim(x, ' ')),
+                  lambda x: regexp_full_match(x, '[0-9]+')), lambda x: TRY_CAST(x AS BIGINT)), lambda x: x IS NOT NULL)) > 0
+       THEN list_filter(list_transform(list_filter(list_transform(string_split(pay_category_ids, ','), lambda x: trim(x, ' ')),
+                  lambda x: regexp_full_match(x, '[0-9]+')), lambda x: TRY_CAST(x AS BIGINT)), lambda x: x IS NOT NULL) END AS pay_category_ids,
+       CASE WHEN len(list_filter(list_transform(list_filter(list_transform(string_split(pay_product_ids, ','), lambda x: trim(x, ' ')),
+                  lambda x: regexp_full_match(x, '[0-9]+')), lambda x: TRY_CAST(x AS BIGINT)), lambda x: x IS NOT NULL)) > 0
+       THEN list_filter(list_transform(list_filter(list_transform(string_split(pay_product_ids, ','), lambda x: trim(x, ' ')),
+                  lambda x: regexp_full_match(x, '[0-9]+')), lambda x: TRY_CAST(x AS BIGINT)), lambda x: x IS NOT NULL) END AS pay_product_ids,
+       city_id
+FROM visit_actions
+WHERE session_id IS NOT NULL AND date >= '{start}' AND date <= '{end}'
+"""

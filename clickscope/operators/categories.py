@@ -77,3 +77,17 @@ def top_category_sessions(actions: DataFrame, top: DataFrame, k: int = 10) -> Da
     order = Window.partitionBy("category_id").orderBy(F.desc("click_count"), F.asc("session_id"))
     ranked = per_session.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= int(k))
+
+
+# DuckDB SQL for category_counts over a set of typed actions ({actions}).
+CATEGORY_COUNTS_SQL = """
+WITH a AS ({actions}),
+o AS (
+  SELECT click_category_id AS category_id, 0 AS kind FROM a WHERE click_category_id IS NOT NULL
+  UNION ALL SELECT unnest(order_category_ids), 1 FROM a WHERE order_category_ids IS NOT NULL
+  UNION ALL SELECT unnest(pay_category_ids), 2 FROM a WHERE pay_category_ids IS NOT NULL)
+SELECT category_id, count(*) FILTER (WHERE kind = 0) AS click_count,
+       count(*) FILTER (WHERE kind = 1) AS order_count,
+       count(*) FILTER (WHERE kind = 2) AS pay_count
+FROM o GROUP BY category_id
+"""

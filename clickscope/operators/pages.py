@@ -161,3 +161,25 @@ def funnel_paths(actions: DataFrame, steps: int = 5, top: int = 50) -> DataFrame
     ranked_order = [F.desc("sessions"), F.asc("path")]
     best = counted.orderBy(*ranked_order).limit(int(top))
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*ranked_order)).cast("int"))
+
+
+# DuckDB SQL for page_transitions over typed actions ({actions}).
+PAGE_TRANSITIONS_SQL = """
+WITH a AS (SELECT * FROM ({actions}) WHERE action_time IS NOT NULL AND page_id IS NOT NULL),
+p AS (SELECT page_id AS from_page,
+             lead(page_id) OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS to_page FROM a)
+SELECT from_page, to_page, count(*) AS pair_count FROM p WHERE to_page IS NOT NULL GROUP BY ALL
+"""
+
+# DuckDB SQL for landing_pages over typed actions ({actions}).
+LANDING_PAGES_SQL = """
+WITH a AS (SELECT * FROM ({actions}) WHERE action_time IS NOT NULL AND page_id IS NOT NULL),
+s AS (SELECT session_id, arg_min(page_id, (action_time, page_id)) AS first_page,
+             arg_max(page_id, (action_time, page_id)) AS last_page, count(*) AS n
+      FROM a GROUP BY session_id),
+e AS (SELECT first_page AS page_id, 1 AS landing, 0 AS exit, CASE WHEN n = 1 THEN 1 ELSE 0 END AS bounce FROM s
+      UNION ALL SELECT last_page, 0, 1, 0 FROM s)
+SELECT page_id, CAST(sum(landing) AS BIGINT) AS landing_sessions, CAST(sum(exit) AS BIGINT) AS exit_sessions,
+       CAST(sum(bounce) AS BIGINT) AS bounce_sessions
+FROM e GROUP BY page_id
+"""

@@ -54,3 +54,19 @@ def area_top_products(clicks: DataFrame, products: DataFrame, k: int = 3) -> Dat
     return top.join(details, "product_id", "left").select(
         "area", "area_level", "product_id", "city_infos", "click_count", "product_name", "product_status"
     )
+
+
+# DuckDB SQL for area_product_clicks over typed actions ({actions}).
+AREA_PRODUCT_CLICKS_SQL = """
+WITH a AS (SELECT * FROM ({actions}) WHERE click_product_id IS NOT NULL),
+j AS (SELECT c.area, a.click_product_id AS product_id, c.city_id, c.city_name
+      FROM a JOIN city_areas c ON a.city_id = c.city_id),
+lv AS (SELECT area, min(area_level) AS area_level FROM city_areas GROUP BY area),
+g AS (SELECT area, product_id, count(*) AS click_count,
+             list_sort(list_distinct(list({{'city_id': city_id, 'city_name': city_name}}))) AS cities
+      FROM j GROUP BY area, product_id)
+SELECT g.area, lv.area_level, g.product_id,
+       array_to_string(list_transform(g.cities, lambda x: CAST(x.city_id AS VARCHAR) || ':' || x.city_name), ',') AS city_infos,
+       g.click_count
+FROM g LEFT JOIN lv ON g.area = lv.area
+"""

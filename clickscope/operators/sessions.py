@@ -56,3 +56,24 @@ def sessions_with_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
     return sessions.join(
         users.select("user_id", *USER_ATTRIBUTES), "user_id", "inner"
     ).select(*SESSION_COLUMNS, *USER_ATTRIBUTES)
+
+
+# DuckDB SQL for session_rollup over an arrival-date range; {typed} is the
+# typed-actions SQL of the range.
+SESSION_ROLLUP_SQL = """
+WITH a AS ({typed})
+SELECT session_id, min(user_id) AS user_id,
+       list_sort(list_distinct(list(search_keyword))) AS search_keywords,
+       list_sort(list_distinct(list(click_category_id))) AS click_category_ids,
+       min(action_time) AS start_time, max(action_time) AS end_time,
+       coalesce(date_diff('second', min(action_time), max(action_time)), 0) AS visit_length,
+       count(*) AS step_length
+FROM a GROUP BY session_id
+"""
+
+# DuckDB SQL for sessions_with_users; {rollup} is the session roll-up SQL.
+SESSIONS_WITH_USERS_SQL = """
+WITH s AS ({rollup})
+SELECT s.*, u.age, u.professional, u.city, u.sex
+FROM s JOIN shop_users u ON s.user_id = u.user_id
+"""

@@ -122,3 +122,16 @@ def identity_components(actions: DataFrame, checkpoint=None, max_rounds: int = 1
     )
     sizes = assigned.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return assigned.join(sizes, "component_id").select("user_id", "component_id", "component_size")
+
+
+# DuckDB SQL for user_activity_summary over typed actions ({actions}).
+USER_ACTIVITY_SUMMARY_SQL = """
+WITH a AS (SELECT * FROM ({actions}) WHERE user_id IS NOT NULL)
+SELECT user_id, count(DISTINCT session_id) AS sessions, count(*) AS actions,
+       count(*) FILTER (WHERE search_keyword IS NOT NULL) AS searches,
+       count(*) FILTER (WHERE click_product_id IS NOT NULL OR click_category_id IS NOT NULL) AS clicks,
+       count(*) FILTER (WHERE order_category_ids IS NOT NULL OR order_product_ids IS NOT NULL) AS orders,
+       count(*) FILTER (WHERE pay_category_ids IS NOT NULL OR pay_product_ids IS NOT NULL) AS pays,
+       min(action_time) AS first_seen, max(action_time) AS last_seen
+FROM a GROUP BY user_id
+"""

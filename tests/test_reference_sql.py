@@ -1,0 +1,77 @@
+"""Queries compared with their DuckDB reference SQL on the sf0.01 tables."""
+
+import pytest
+
+from clickscope.operators.actions import NORMALIZED_ACTIONS_SQL
+from clickscope.operators.categories import CATEGORY_COUNTS_SQL
+from clickscope.operators.pages import LANDING_PAGES_SQL, PAGE_TRANSITIONS_SQL
+from clickscope.operators.products import AREA_PRODUCT_CLICKS_SQL
+from clickscope.operators.sessions import SESSION_ROLLUP_SQL, SESSIONS_WITH_USERS_SQL
+from clickscope.operators.stats import SESSION_STATS_SQL
+from clickscope.operators.users import USER_ACTIVITY_SUMMARY_SQL
+from clickscope.plans import report_jobs, session_jobs
+from clickscope.plans.common import WHOLE_LOG_START
+
+from .helpers import duckdb_rows, normalize, spark_rows
+
+WHOLE = NORMALIZED_ACTIONS_SQL.format(start=WHOLE_LOG_START, end="9999-12-31")
+
+
+def compare(tables_dir, df, sql):
+    got, want = normalize(spark_rows(df)), normalize(duckdb_rows(tables_dir, sql))
+    assert len(got) == len(want)
+    assert got == want
+
+
+def test_normalize_actions(spark, sf001):
+    compare(sf001, session_jobs.normalize_actions(spark, sf001), WHOLE)
+
+
+def test_session_rollup(spark, sf001):
+    compare(sf001, session_jobs.session_rollup(spark, sf001), SESSION_ROLLUP_SQL.format(typed=WHOLE))
+
+
+def test_sessions_with_users(spark, sf001):
+    sql = SESSIONS_WITH_USERS_SQL.format(rollup=SESSION_ROLLUP_SQL.format(typed=WHOLE))
+    compare(sf001, session_jobs.sessions_with_users(spark, sf001), sql)
+
+
+@pytest.mark.parametrize("task_id,start,end", [(2, "2026-06-03", "2026-06-04"), (26, "2026-06-14", "2026-06-16")])
+def test_session_stats_of_unfiltered_tasks(spark, sf001, task_id, start, end):
+    typed = NORMALIZED_ACTIONS_SQL.format(start=start, end=end)
+    sessions = SESSIONS_WITH_USERS_SQL.format(rollup=SESSION_ROLLUP_SQL.format(typed=typed))
+    compare(sf001, session_jobs.session_stats(spark, sf001, task_id),
+            SESSION_STATS_SQL.format(sessions=sessions, task_id=task_id))
+
+
+def test_category_counts_of_whole_log(spark, sf001):
+    counts = report_jobs.category_conversion(spark, sf001).select(
+        "category_id", "click_count", "order_count", "pay_count")
+    compare(sf001, counts, CATEGORY_COUNTS_SQL.format(actions=WHOLE))
+
+
+def test_page_transitions(spark, sf001):
+    compare(sf001, report_jobs.page_transitions(spark, sf001), PAGE_TRANSITIONS_SQL.format(actions=WHOLE))
+
+
+def test_page_transitions_small_buckets(spark, sf001):
+    from clickscope.operators import pages
+    from clickscope.operators.actions import normalize_actions
+    from clickscope.sources.tables import scan_actions
+
+    rows = pages.flow_rows(normalize_actions(scan_actions(spark, sf001)))
+    one_second = pages.transitions(rows, bucket_seconds=1).groupBy("from_page", "to_page").count()
+    compare(sf001, one_second, PAGE_TRANSITIONS_SQL.format(actions=WHOLE))
+
+
+def test_landing_pages(spark, sf001):
+    compare(sf001, report_jobs.landing_pages(spark, sf001), LANDING_PAGES_SQL.format(actions=WHOLE))
+
+
+def test_area_product_clicks(spark, sf001):
+    compare(sf001, report_jobs.area_product_clicks(spark, sf001), AREA_PRODUCT_CLICKS_SQL.format(actions=WHOLE))
+
+
+def test_user_activity_summary(spark, sf001):
+    compare(sf001, report_jobs.user_activity_summary(spark, sf001),
+            USER_ACTIVITY_SUMMARY_SQL.format(actions=WHOLE))
