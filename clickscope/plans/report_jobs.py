@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.operators import approx, categories, keywords, pages, products, quality, users
+from clickscope.operators import approx, categories, graphs, keywords, models, pages, products, quality, users
 from clickscope.operators.actions import normalize_actions
 from clickscope.operators.sampling import session_actions
 from clickscope.plans.common import (
@@ -70,6 +70,13 @@ def page_conversion(spark: SparkSession, tables_dir: str, task_id: int = DEFAULT
     return pages.page_conversion(actions, list(params.target_page_flow or ()), task_id)
 
 
+def page_rank(spark: SparkSession, tables_dir: str, start_date: str = WHOLE_LOG_START,
+              end_date: str | None = None) -> DataFrame:
+    shared_dir(spark)
+    pairs = pages.page_transitions(typed_actions(spark, tables_dir, start_date, end_date))
+    return graphs.page_rank(pairs, checkpoint=lambda df: df.checkpoint())
+
+
 def page_dwell_times(spark: SparkSession, tables_dir: str, start_date: str = WHOLE_LOG_START,
                      end_date: str | None = None) -> DataFrame:
     return pages.page_dwell_times(typed_actions(spark, tables_dir, start_date, end_date))
@@ -143,3 +150,17 @@ def action_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.action_quality_report(
         tables.scan_actions(spark, tables_dir), tables.scan_users(spark, tables_dir),
         tables.scan_cities(spark, tables_dir))
+
+
+# --- learned models ---------------------------------------------------------------------
+
+def session_pay_propensity(spark: SparkSession, tables_dir: str, train_until: str = "2026-06-21") -> DataFrame:
+    return models.session_pay_propensity(_all_typed(spark, tables_dir), train_until)
+
+
+def session_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
+    return models.session_clusters(_all_typed(spark, tables_dir), k)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return models.product_recommendations(_all_typed(spark, tables_dir), k)
