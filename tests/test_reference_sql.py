@@ -17,61 +17,66 @@ from .helpers import duckdb_rows, normalize, spark_rows
 WHOLE = NORMALIZED_ACTIONS_SQL.format(start=WHOLE_LOG_START, end="9999-12-31")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return str(data_root / request.param)
+
+
 def compare(tables_dir, df, sql):
     got, want = normalize(spark_rows(df)), normalize(duckdb_rows(tables_dir, sql))
     assert len(got) == len(want)
     assert got == want
 
 
-def test_normalize_actions(spark, sf001):
-    compare(sf001, session_jobs.normalize_actions(spark, sf001), WHOLE)
+def test_normalize_actions(spark, tables):
+    compare(tables, session_jobs.normalize_actions(spark, tables), WHOLE)
 
 
-def test_session_rollup(spark, sf001):
-    compare(sf001, session_jobs.session_rollup(spark, sf001), SESSION_ROLLUP_SQL.format(typed=WHOLE))
+def test_session_rollup(spark, tables):
+    compare(tables, session_jobs.session_rollup(spark, tables), SESSION_ROLLUP_SQL.format(typed=WHOLE))
 
 
-def test_sessions_with_users(spark, sf001):
+def test_sessions_with_users(spark, tables):
     sql = SESSIONS_WITH_USERS_SQL.format(rollup=SESSION_ROLLUP_SQL.format(typed=WHOLE))
-    compare(sf001, session_jobs.sessions_with_users(spark, sf001), sql)
+    compare(tables, session_jobs.sessions_with_users(spark, tables), sql)
 
 
 @pytest.mark.parametrize("task_id,start,end", [(2, "2026-06-03", "2026-06-04"), (26, "2026-06-14", "2026-06-16")])
-def test_session_stats_of_unfiltered_tasks(spark, sf001, task_id, start, end):
+def test_session_stats_of_unfiltered_tasks(spark, tables, task_id, start, end):
     typed = NORMALIZED_ACTIONS_SQL.format(start=start, end=end)
     sessions = SESSIONS_WITH_USERS_SQL.format(rollup=SESSION_ROLLUP_SQL.format(typed=typed))
-    compare(sf001, session_jobs.session_stats(spark, sf001, task_id),
+    compare(tables, session_jobs.session_stats(spark, tables, task_id),
             SESSION_STATS_SQL.format(sessions=sessions, task_id=task_id))
 
 
-def test_category_counts_of_whole_log(spark, sf001):
-    counts = report_jobs.category_conversion(spark, sf001).select(
+def test_category_counts_of_whole_log(spark, tables):
+    counts = report_jobs.category_conversion(spark, tables).select(
         "category_id", "click_count", "order_count", "pay_count")
-    compare(sf001, counts, CATEGORY_COUNTS_SQL.format(actions=WHOLE))
+    compare(tables, counts, CATEGORY_COUNTS_SQL.format(actions=WHOLE))
 
 
-def test_page_transitions(spark, sf001):
-    compare(sf001, report_jobs.page_transitions(spark, sf001), PAGE_TRANSITIONS_SQL.format(actions=WHOLE))
+def test_page_transitions(spark, tables):
+    compare(tables, report_jobs.page_transitions(spark, tables), PAGE_TRANSITIONS_SQL.format(actions=WHOLE))
 
 
-def test_page_transitions_small_buckets(spark, sf001):
+def test_page_transitions_small_buckets(spark, tables):
     from clickscope.operators import pages
     from clickscope.operators.actions import normalize_actions
     from clickscope.sources.tables import scan_actions
 
-    rows = pages.flow_rows(normalize_actions(scan_actions(spark, sf001)))
+    rows = pages.flow_rows(normalize_actions(scan_actions(spark, tables)))
     one_second = pages.transitions(rows, bucket_seconds=1).groupBy("from_page", "to_page").count()
-    compare(sf001, one_second, PAGE_TRANSITIONS_SQL.format(actions=WHOLE))
+    compare(tables, one_second, PAGE_TRANSITIONS_SQL.format(actions=WHOLE))
 
 
-def test_landing_pages(spark, sf001):
-    compare(sf001, report_jobs.landing_pages(spark, sf001), LANDING_PAGES_SQL.format(actions=WHOLE))
+def test_landing_pages(spark, tables):
+    compare(tables, report_jobs.landing_pages(spark, tables), LANDING_PAGES_SQL.format(actions=WHOLE))
 
 
-def test_area_product_clicks(spark, sf001):
-    compare(sf001, report_jobs.area_product_clicks(spark, sf001), AREA_PRODUCT_CLICKS_SQL.format(actions=WHOLE))
+def test_area_product_clicks(spark, tables):
+    compare(tables, report_jobs.area_product_clicks(spark, tables), AREA_PRODUCT_CLICKS_SQL.format(actions=WHOLE))
 
 
-def test_user_activity_summary(spark, sf001):
-    compare(sf001, report_jobs.user_activity_summary(spark, sf001),
+def test_user_activity_summary(spark, tables):
+    compare(tables, report_jobs.user_activity_summary(spark, tables),
             USER_ACTIVITY_SUMMARY_SQL.format(actions=WHOLE))
