@@ -165,7 +165,9 @@ def test_pay_propensity_held_out_auc_and_repeatable(spark, sf001):
     second = report_jobs.session_pay_propensity(spark, sf001).toPandas().sort_values("session_id")
     assert first.session_id.is_unique and first.score.between(0, 1).all()
     assert _auc(first.paid, first.score) >= 0.70
-    assert np.allclose(first.score.to_numpy(), second.score.to_numpy(), rtol=0, atol=1e-12)
+    # Gradient sums add partition rows in shuffle-arrival order, so two runs
+    # agree to floating-point noise rather than bit for bit.
+    assert np.allclose(first.score.to_numpy(), second.score.to_numpy(), rtol=0, atol=1e-7)
 
 
 def test_session_clusters_cover_every_session(spark, sf001, typed):
