@@ -15,9 +15,19 @@ WHOLE_NUMBER_PATTERN = r"^[0-9]+$"
 
 def parse_action_time(text: Column) -> Column:
     """Parse an action time into ``timestamp_ntz``; NULL unless the text has
-    exactly the accepted layout and names a real calendar date and time."""
-    parts = F.split(text, "[- :]")
-    year, month, day, hour, minute, second = (parts.getItem(i).cast("int") for i in range(6))
+    exactly the accepted layout and names a real calendar date and time.
+
+    Once the layout matches, every field sits at a fixed offset from the
+    start or the end of the text (only the hour varies in width), so plain
+    substrings pick the fields out. Range filters evaluate this expression
+    more than once per row, so it avoids a regular-expression split.
+    """
+    year = F.substring(text, 1, 4).try_cast("int")
+    month = F.substring(text, 6, 2).try_cast("int")
+    day = F.substring(text, 9, 2).try_cast("int")
+    hour = F.substring_index(F.substring(text, 12, 2), ":", 1).try_cast("int")
+    minute = F.substring(text, -5, 2).try_cast("int")
+    second = F.substring(text, -2, 2).try_cast("int")
     valid = text.rlike(ACTION_TIME_PATTERN) & (hour < 24) & (minute < 60) & (second < 60)
     return F.when(
         valid,
