@@ -27,27 +27,35 @@ def flow_rows(actions: DataFrame) -> DataFrame:
 
 def transitions(rows: DataFrame, bucket_seconds: int = ORDER_BUCKET_SECONDS) -> DataFrame:
     """Every consecutive pair of rows within a session:
-    ``(from_page, from_time, to_page, to_time)``; repeated rows stay."""
+    ``(from_page, from_time, to_page, to_time)``; repeated rows stay.
+
+    One window pass over (session, bucket) gives the pairs inside a bucket
+    and, on each bucket's last row, that bucket's first and last rows. Both
+    branches share the one shuffle of the rows; only the one-per-bucket edge
+    rows are shuffled again by session, to pair the last row of a bucket
+    with the first row of the next one.
+    """
     bucketed = rows.withColumn(
         "_bucket", F.floor(ntz_epoch_seconds(F.col("action_time")) / bucket_seconds)
     )
     inner = Window.partitionBy("session_id", "_bucket").orderBy("action_time", "page_id")
+    so_far = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_next = bucketed.select(
         "session_id", "_bucket", "action_time", "page_id",
         F.lead("page_id").over(inner).alias("_next_page"),
         F.lead("action_time").over(inner).alias("_next_time"),
+        F.first("action_time").over(so_far).alias("_first_time"),
+        F.first("page_id").over(so_far).alias("_first_page"),
     )
     within = with_next.where(F.col("_next_page").isNotNull()).select(
         F.col("page_id").alias("from_page"), F.col("action_time").alias("from_time"),
         F.col("_next_page").alias("to_page"), F.col("_next_time").alias("to_time"),
     )
-    edges = bucketed.groupBy("session_id", "_bucket").agg(
-        F.min(F.struct("action_time", "page_id")).alias("_first"),
-        F.max(F.struct("action_time", "page_id")).alias("_last"),
-    )
+    edges = with_next.where(F.col("_next_page").isNull())
     across = edges.select(
-        F.col("_last.page_id").alias("from_page"), F.col("_last.action_time").alias("from_time"),
-        F.lead("_first").over(Window.partitionBy("session_id").orderBy("_bucket")).alias("_to"),
+        F.col("page_id").alias("from_page"), F.col("action_time").alias("from_time"),
+        F.lead(F.struct(F.col("_first_time").alias("action_time"), F.col("_first_page").alias("page_id")))
+        .over(Window.partitionBy("session_id").orderBy("_bucket")).alias("_to"),
     ).where(F.col("_to").isNotNull()).select(
         "from_page", "from_time",
         F.col("_to.page_id").alias("to_page"), F.col("_to.action_time").alias("to_time"),
