@@ -17,6 +17,26 @@ def seconds_between(start, end):
     return F.coalesce(F.timestamp_diff("SECOND", start, end), F.lit(0)).cast("bigint")
 
 
+def _keywords():
+    return F.array_sort(F.collect_set("search_keyword")).alias("search_keywords")
+
+
+def _categories():
+    return F.array_sort(F.collect_set("click_category_id")).alias("click_category_ids")
+
+
+def _start_end():
+    return [F.min("action_time").alias("start_time"), F.max("action_time").alias("end_time")]
+
+
+def _steps():
+    return F.count(F.lit(1)).alias("step_length")
+
+
+def _visit_length():
+    return seconds_between(F.col("start_time"), F.col("end_time")).alias("visit_length")
+
+
 def session_rollup(actions: DataFrame) -> DataFrame:
     """One row per session of typed actions.
 
@@ -30,21 +50,38 @@ def session_rollup(actions: DataFrame) -> DataFrame:
     the log does not move its rows across the network.
     """
     rolled = actions.groupBy("session_id").agg(
-        F.min("user_id").alias("user_id"),
-        F.array_sort(F.collect_set("search_keyword")).alias("search_keywords"),
-        F.array_sort(F.collect_set("click_category_id")).alias("click_category_ids"),
-        F.min("action_time").alias("start_time"),
-        F.max("action_time").alias("end_time"),
-        F.count(F.lit(1)).alias("step_length"),
+        F.min("user_id").alias("user_id"), _keywords(), _categories(), *_start_end(), _steps(),
     )
     return rolled.select(
         "session_id", "user_id", "search_keywords", "click_category_ids",
-        "start_time", "end_time",
-        seconds_between(F.col("start_time"), F.col("end_time")).alias("visit_length"),
-        "step_length",
+        "start_time", "end_time", _visit_length(), "step_length",
     )
 
 
+def session_keywords(actions: DataFrame) -> DataFrame:
+    """Per session: its distinct searched keywords, sorted (the roll-up's
+    ``search_keywords`` on its own)."""
+    return actions.groupBy("session_id").agg(_keywords())
+
+
+def session_categories(actions: DataFrame) -> DataFrame:
+    """Per session: its distinct clicked category ids, sorted."""
+    return actions.groupBy("session_id").agg(_categories())
+
+
+def session_duration(actions: DataFrame) -> DataFrame:
+    """Per session: earliest and latest parsed time and the whole seconds
+    between them (0 when the session has no parsable time)."""
+    return actions.groupBy("session_id").agg(*_start_end()).select(
+        "session_id", "start_time", "end_time", _visit_length()
+    )
+
+
+def session_steps(actions: DataFrame) -> DataFrame:
+    """Per session: the number of action rows, repeats included."""
+    return actions.groupBy("session_id").agg(_steps())
+
+
 def sessions_with_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Attach age, profession, city and sex; sessions of unknown users drop out.
 

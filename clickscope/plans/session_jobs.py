@@ -13,6 +13,7 @@ from clickscope.operators import filters, sampling, stats
 from clickscope.operators.actions import actions_by_date as _actions_by_date
 from clickscope.operators.actions import normalize_actions as _normalize_actions
 from clickscope.operators.filters import SessionFilter
+from clickscope.operators import sessions as _sessions
 from clickscope.operators.sessions import session_rollup as _session_rollup
 from clickscope.plans.common import (
     DEFAULT_SESSION_TASK,
@@ -65,6 +66,26 @@ def session_rollup(spark: SparkSession, tables_dir: str, start_date: str = WHOLE
     return _session_rollup(typed_actions(spark, tables_dir, start_date, end_date))
 
 
+def session_keywords(spark: SparkSession, tables_dir: str, start_date: str = WHOLE_LOG_START,
+                     end_date: str | None = None) -> DataFrame:
+    return _sessions.session_keywords(typed_actions(spark, tables_dir, start_date, end_date))
+
+
+def session_categories(spark: SparkSession, tables_dir: str, start_date: str = WHOLE_LOG_START,
+                       end_date: str | None = None) -> DataFrame:
+    return _sessions.session_categories(typed_actions(spark, tables_dir, start_date, end_date))
+
+
+def session_duration(spark: SparkSession, tables_dir: str, start_date: str = WHOLE_LOG_START,
+                     end_date: str | None = None) -> DataFrame:
+    return _sessions.session_duration(typed_actions(spark, tables_dir, start_date, end_date))
+
+
+def session_steps(spark: SparkSession, tables_dir: str, start_date: str = WHOLE_LOG_START,
+                  end_date: str | None = None) -> DataFrame:
+    return _sessions.session_steps(typed_actions(spark, tables_dir, start_date, end_date))
+
+
 def sessions_with_users(spark: SparkSession, tables_dir: str, start_date: str = WHOLE_LOG_START,
                         end_date: str | None = None) -> DataFrame:
     return range_sessions(spark, tables_dir, start_date, end_date)

@@ -8,6 +8,7 @@ from clickscope.functions.buckets import half_up_share
 from clickscope.operators import categories, filters, pages, sampling, stats
 from clickscope.operators.actions import actions_by_date, normalize_actions
 from clickscope.operators.filters import SessionFilter
+from clickscope.operators import sessions as session_parts
 from clickscope.operators.sessions import session_rollup, sessions_with_users
 
 USERS = [(1, "u1", "n1", 20, "teacher", "Elpra", "male"),
@@ -58,6 +59,23 @@ def test_rollup(sessions):
     assert got["s3"].click_category_ids == []
 
 
+def test_rollup_parts_match_rollup(raw):
+    typed = normalize_actions(raw)
+    whole = {r.session_id: r for r in session_rollup(typed).collect()}
+    parts = {
+        "search_keywords": session_parts.session_keywords(typed),
+        "click_category_ids": session_parts.session_categories(typed),
+        "visit_length": session_parts.session_duration(typed),
+        "step_length": session_parts.session_steps(typed),
+    }
+    for column, df in parts.items():
+        got = {r.session_id: r for r in df.collect()}
+        assert set(got) == set(whole)
+        for sid, row in got.items():
+            for name in row.asDict():
+                assert row[name] == whole[sid][name], (column, sid, name)
+
+
 def test_statistics_row(sessions):
     row = stats.session_stats(sessions, 7).collect()[0]
     assert row.session_count == 3
