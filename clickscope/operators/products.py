@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 def area_product_clicks(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """Clicks per area and product, with the cities they came from.
 
-    The city table is a fixed-size dimension (one row per city) and is
-    broadcast; rows with a NULL or unknown city drop out. The city list per
-    group is a partial aggregate bounded by the number of cities.
+    The city table is a dimension joined by plain equi-joins: the planner
+    broadcasts it when its measured size is under the broadcast threshold
+    and shuffles otherwise. Rows with a NULL or unknown city drop out. The
+    city list per group is a partial aggregate bounded by the number of
+    cities.
     """
     city_dim = cities.select("city_id", "city_name", "area", "area_level")
     clicks = actions.where(F.col("click_product_id").isNotNull()).select(
         "city_id", F.col("click_product_id").alias("product_id")
     )
-    joined = clicks.join(F.broadcast(city_dim), "city_id", "inner")
+    joined = clicks.join(city_dim, "city_id", "inner")
     grouped = joined.groupBy("area", "product_id").agg(
         F.count(F.lit(1)).alias("click_count"),
         F.collect_set(F.struct("city_id", "city_name")).alias("_cities"),
@@ -30,7 +32,7 @@ def area_product_clicks(actions: DataFrame, cities: DataFrame) -> DataFrame:
         ),
         ",",
     )
-    return grouped.join(F.broadcast(levels), "area", "left").select(
+    return grouped.join(levels, "area", "left").select(
         "area", "area_level", "product_id", city_infos.alias("city_infos"), "click_count"
     )
 

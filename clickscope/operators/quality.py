@@ -15,15 +15,15 @@ def action_quality_report(raw: DataFrame, users: DataFrame, cities: DataFrame) -
 
     Identical rows are folded first (one shuffle on all columns, NULLs equal),
     so the dimension lookups run once per distinct row with its multiplicity.
-    The city table has a fixed size and is broadcast; the user lookup is
-    planned by size at run time.
+    Both dimension lookups are planned by measured size: broadcast when
+    under the broadcast threshold, shuffled otherwise.
     """
     columns = [f.name for f in VISIT_ACTIONS.fields]
     distinct_rows = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     known_users = users.select("user_id", F.lit(True).alias("_known_user")).distinct()
     known_cities = cities.select("city_id", F.lit(True).alias("_known_city"))
     flagged = distinct_rows.join(known_users, "user_id", "left").join(
-        F.broadcast(known_cities), "city_id", "left"
+        known_cities, "city_id", "left"
     )
     t = parse_action_time(F.col("action_time"))
     n = F.col("_n")
