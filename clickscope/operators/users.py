@@ -35,15 +35,18 @@ def sessions_by_inactivity(actions: DataFrame, gap_seconds: int = INACTIVITY_GAP
     buckets. The ordered window then runs over at most one row per user and
     bucket instead of every action, which keeps a very active user (a crawler
     holding a large share of the log) from sorting all its rows in one task.
+    Upstream sessions are counted from distinct (user, bucket, session) rows,
+    folded map-side and numbered by a join on (user, bucket), so no list of
+    session ids is ever gathered into one row.
     """
-    rows = actions.where(F.col("user_id").isNotNull() & F.col("action_time").isNotNull())
-    buckets = rows.groupBy(
-        "user_id", F.floor(ntz_epoch_seconds(F.col("action_time")) / gap_seconds).alias("_bucket")
-    ).agg(
+    rows = actions.where(F.col("user_id").isNotNull() & F.col("action_time").isNotNull()).select(
+        "user_id", "session_id", "action_time",
+        F.floor(ntz_epoch_seconds(F.col("action_time")) / gap_seconds).alias("_bucket"),
+    )
+    buckets = rows.groupBy("user_id", "_bucket").agg(
         F.min("action_time").alias("_first"),
         F.max("action_time").alias("_last"),
         F.count(F.lit(1)).alias("_rows"),
-        F.collect_set("session_id").alias("_sessions"),
     )
     order = Window.partitionBy("user_id").orderBy("_bucket")
     previous_last = F.lag("_last").over(order)
@@ -54,12 +57,21 @@ def sessions_by_inactivity(actions: DataFrame, gap_seconds: int = INACTIVITY_GAP
     numbered = buckets.withColumn(
         "_session", F.sum(starts).over(order.rowsBetween(Window.unboundedPreceding, 0))
     )
-    return numbered.groupBy("user_id", "_session").agg(
+    spans = numbered.groupBy("user_id", "_session").agg(
         F.min("_first").alias("session_start"),
         F.max("_last").alias("session_end"),
         F.sum("_rows").cast("bigint").alias("step_count"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_sessions")))).cast("bigint").alias("upstream_sessions"),
-    ).drop("_session")
+    )
+    bucket_sessions = rows.where(F.col("session_id").isNotNull()).select(
+        "user_id", "_bucket", "session_id"
+    ).distinct()
+    upstream = bucket_sessions.join(
+        numbered.select("user_id", "_bucket", "_session"), ["user_id", "_bucket"]
+    ).groupBy("user_id", "_session").agg(F.count_distinct("session_id").alias("_upstream"))
+    return spans.join(upstream, ["user_id", "_session"], "left").select(
+        "user_id", "session_start", "session_end", "step_count",
+        F.coalesce(F.col("_upstream"), F.lit(0)).cast("bigint").alias("upstream_sessions"),
+    )
 
 
 def user_retention_cohorts(actions: DataFrame) -> DataFrame:
@@ -83,7 +95,7 @@ def user_retention_cohorts(actions: DataFrame) -> DataFrame:
     return activity.join(sizes, "cohort_date")
 
 
-def identity_components(actions: DataFrame, checkpoint=None, max_rounds: int = 100) -> DataFrame:
+def identity_components(actions: DataFrame, checkpoint=None) -> DataFrame:
     """Connected groups of user ids linked by shared upstream sessions.
 
     Only sessions with two or more distinct users link anything, so the
@@ -91,7 +103,9 @@ def identity_components(actions: DataFrame, checkpoint=None, max_rounds: int = 1
     session the smallest label of its users and each user the smallest label
     of its sessions, until no label changes. Every other user is its own
     group of one. ``checkpoint`` (a DataFrame -> DataFrame function) cuts the
-    lineage of each round.
+    lineage of each round. Labels only ever decrease, so the loop ends after
+    at most as many rounds as the longest chain of linked users; it has no
+    cap that could stop it before every group is complete.
     """
     pairs = actions.where(F.col("user_id").isNotNull() & F.col("session_id").isNotNull()).select(
         "session_id", "user_id"
@@ -101,7 +115,7 @@ def identity_components(actions: DataFrame, checkpoint=None, max_rounds: int = 1
     if checkpoint is not None:
         edges = checkpoint(edges)
     labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id"))
-    for _ in range(max_rounds):
+    while True:
         session_label = edges.join(labels, "user_id").groupBy("session_id").agg(F.min("label").alias("label"))
         new_labels = edges.join(session_label, "session_id").groupBy("user_id").agg(
             F.min("label").alias("label")
