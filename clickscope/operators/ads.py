@@ -25,9 +25,19 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     Surrounding spaces are removed and the text is split at runs of spaces;
     a message is valid with exactly five fields whose first, fourth and fifth
     are decimal digits within bigint range.
+
+    The split is produced by a one-element ``inline``, so it runs once per
+    message: a filter on ``valid`` cannot be pushed below the generator and
+    re-run the split for every field it reads.
     """
-    text = F.trim(F.col("message"))
-    parts = F.split(text, " +")
+    split = feed.select(
+        "log_partition", "log_offset", "received_at", "message",
+        F.inline(F.array(F.struct(
+            F.trim(F.col("message")).alias("_text"),
+            F.split(F.trim(F.col("message")), " +").alias("_parts"),
+        ))),
+    )
+    text, parts = F.col("_text"), F.col("_parts")
 
     def digits(i: int) -> Column:
         piece = parts.getItem(i)
@@ -39,7 +49,7 @@ def parse_messages(feed: DataFrame) -> DataFrame:
         & millis.isNotNull() & user.isNotNull() & ad.isNotNull()
         & (millis <= MAX_TIMESTAMP_MILLIS)
     )
-    return feed.select(
+    return split.select(
         "log_partition", "log_offset", "received_at", "message",
         F.coalesce(valid, F.lit(False)).alias("valid"),
         F.when(valid, F.timestamp_millis(millis)).alias("ts"),

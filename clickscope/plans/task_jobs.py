@@ -210,7 +210,9 @@ def run_all_session_tasks(spark: SparkSession, tables_dir: str) -> AllTasksResul
     ).withColumn("visit_length", seconds_between(F.col("start_time"), F.col("end_time")))
     users = tables.scan_users(spark, tables_dir).select("user_id", *USER_ATTRIBUTES)
     with_users = per_task.join(users, "user_id")
-    params = F.broadcast(chosen.alias("t"))
+    # An equi-join on task_id: the planner broadcasts the task rows when their
+    # measured size allows and shuffles both sides otherwise.
+    params = chosen.alias("t")
     filtered = with_users.alias("s").join(params, F.col("s.task_id") == F.col("t.task_id")).where(
         task_filter_condition("t")
     ).select("s.*")

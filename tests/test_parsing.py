@@ -2,7 +2,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from clickscope import schemas
 from clickscope.functions.parse import has_bad_id_piece, parse_action_time, parse_id_list
+from clickscope.operators.ads import parse_messages
 from clickscope.sources.tasks import decode_task_params
 
 
@@ -64,3 +66,36 @@ def test_task_params_decoding(spark):
     assert got[4].valid is False and got[4].end_date is None
     assert got[5].target_page_flow == [1, 2, 3] and got[5].keywords is None
     assert got[6].professionals == ["a", "b", "c"] and got[6].category_ids == [7, 8]
+
+
+def test_ad_message_layouts(spark):
+    # Made-up feed messages: <epoch millis> <province> <city> <user_id> <ad_id>.
+    cases = [
+        ("1781234567000 Hebei Baoding 17 3", (1781234567000, "Hebei", "Baoding", 17, 3)),
+        ("  1781234567000   Hebei  Baoding 17   3 ", (1781234567000, "Hebei", "Baoding", 17, 3)),
+        ("1781234567000 Hebei Baoding 17", None),           # four fields
+        ("1781234567000 Hebei Baoding 17 3 9", None),       # six fields
+        ("1781234567000 Hebei Baoding u17 3", None),        # user is not digits
+        ("1781234567000 Hebei Baoding -17 3", None),        # sign is not a digit
+        ("1781234567000 Hebei Baoding 17 9223372036854775808", None),  # beyond bigint
+        ("9223372036854775807 Hebei Baoding 17 3", None),   # beyond the timestamp range
+        ("1781234567000\tHebei\tBaoding\t17\t3", None),     # tabs do not separate
+        ("", None),
+        ("   ", None),
+        (None, None),
+    ]
+    feed = spark.createDataFrame(
+        [(0, i, dt.datetime(2026, 6, 10), m) for i, (m, _) in enumerate(cases)], schemas.AD_CLICK_FEED
+    )
+    parsed = parse_messages(feed).withColumn("ms", F.unix_millis("ts"))
+    got = {r.log_offset: r for r in parsed.collect()}
+    assert len(got) == len(cases)
+    for i, (_, want) in enumerate(cases):
+        row = got[i]
+        if want is None:
+            assert row.valid is False and row.ts is None and row.user_id is None, i
+        else:
+            millis, province, city, user, ad = want
+            assert row.valid is True, i
+            assert row.ms == millis, i
+            assert (row.province, row.city, row.user_id, row.ad_id) == (province, city, user, ad), i
