@@ -11,10 +11,16 @@ from pyspark.sql import SparkSession
 # Settings that matter for this workload at any scale: adaptive execution
 # re-plans joins from runtime sizes, coalesces small shuffle partitions and
 # splits skewed ones (one crawler account can hold a large share of rows).
+# Streaming state (one row per session, kept for late rows; ad-click
+# de-duplication keys) lives in RocksDB on executor disk rather than in JVM
+# memory, and each micro-batch commits only its changes to the checkpoint.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
