@@ -193,7 +193,10 @@ def run_all_session_tasks(spark: SparkSession, tables_dir: str) -> AllTasksResul
 
     actions = normalize_actions(tables.scan_actions(spark, tables_dir))
     days = session_days(actions)
-    task_days = days.select("date").distinct().join(
+    # The log's days straight from the date column (a one-column scan folded
+    # map-side), not from the (day, session) roll-up, so the size check below
+    # does not run the roll-up a second time.
+    task_days = actions.select("date").distinct().join(
         chosen.select("task_id", "start_date", "end_date"),
         (F.col("date") >= F.col("start_date"))
         & (F.col("end_date").isNull() | (F.col("date") <= F.col("end_date"))),
