@@ -24,3 +24,15 @@ def keyword_popularity(actions: DataFrame, k: int = 20) -> DataFrame:
     order = Window.partitionBy("date").orderBy(F.desc("sessions"), F.desc("searches"), F.asc("keyword"))
     ranked = per_keyword.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= int(k))
+
+
+# DuckDB SQL for keyword_popularity over typed actions ({actions}), top {k}.
+KEYWORD_POPULARITY_SQL = """
+WITH a AS (SELECT * FROM ({actions}) WHERE search_keyword IS NOT NULL AND action_time IS NOT NULL),
+k AS (SELECT CAST(action_time AS DATE) AS date, search_keyword AS keyword,
+             count(DISTINCT session_id) AS sessions, count(*) AS searches
+      FROM a GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY date ORDER BY sessions DESC, searches DESC, keyword)
+                     AS INTEGER) AS rank FROM k)
+SELECT date, keyword, sessions, searches, rank FROM r WHERE rank <= {k}
+"""

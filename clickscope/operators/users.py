@@ -149,3 +149,31 @@ SELECT user_id, count(DISTINCT session_id) AS sessions, count(*) AS actions,
        min(action_time) AS first_seen, max(action_time) AS last_seen
 FROM a GROUP BY user_id
 """
+
+# DuckDB SQL for sessions_by_inactivity over typed actions ({actions}),
+# splitting at gaps of more than {gap} seconds.
+SESSIONS_BY_INACTIVITY_SQL = """
+WITH a AS (SELECT user_id, session_id, action_time FROM ({actions})
+           WHERE user_id IS NOT NULL AND action_time IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(action_time) OVER w IS NULL
+                       OR date_diff('second', lag(action_time) OVER w, action_time) > {gap}
+                     THEN 1 ELSE 0 END AS starts
+      FROM a WINDOW w AS (PARTITION BY user_id ORDER BY action_time)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY action_time, starts DESC
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n FROM f)
+SELECT user_id, min(action_time) AS session_start, max(action_time) AS session_end,
+       count(*) AS step_count, count(DISTINCT session_id) AS upstream_sessions
+FROM n GROUP BY user_id, n
+"""
+
+# DuckDB SQL for user_retention_cohorts over typed actions ({actions}).
+USER_RETENTION_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(action_time AS DATE) AS d FROM ({actions})
+           WHERE user_id IS NOT NULL AND action_time IS NOT NULL),
+u AS (SELECT user_id, min(d) AS cohort_date FROM a GROUP BY user_id),
+c AS (SELECT u.cohort_date, CAST(date_diff('day', u.cohort_date, a.d) AS INTEGER) AS day_offset,
+             count(*) AS active_users
+      FROM a JOIN u USING (user_id) GROUP BY ALL),
+s AS (SELECT cohort_date, count(*) AS cohort_size FROM u GROUP BY cohort_date)
+SELECT c.cohort_date, c.day_offset, c.active_users, s.cohort_size FROM c JOIN s USING (cohort_date)
+"""

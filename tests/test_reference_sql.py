@@ -8,7 +8,12 @@ from clickscope.operators.pages import LANDING_PAGES_SQL, PAGE_TRANSITIONS_SQL
 from clickscope.operators.products import AREA_PRODUCT_CLICKS_SQL
 from clickscope.operators.sessions import SESSION_ROLLUP_SQL, SESSIONS_WITH_USERS_SQL
 from clickscope.operators.stats import SESSION_STATS_SQL
-from clickscope.operators.users import USER_ACTIVITY_SUMMARY_SQL
+from clickscope.operators.keywords import KEYWORD_POPULARITY_SQL
+from clickscope.operators.users import (
+    SESSIONS_BY_INACTIVITY_SQL,
+    USER_ACTIVITY_SUMMARY_SQL,
+    USER_RETENTION_COHORTS_SQL,
+)
 from clickscope.plans import report_jobs, session_jobs
 from clickscope.plans.common import WHOLE_LOG_START
 
@@ -80,3 +85,16 @@ def test_area_product_clicks(spark, tables):
 def test_user_activity_summary(spark, tables):
     compare(tables, report_jobs.user_activity_summary(spark, tables),
             USER_ACTIVITY_SUMMARY_SQL.format(actions=WHOLE))
+
+
+def test_keyword_popularity(spark, tables):
+    compare(tables, report_jobs.keyword_popularity(spark, tables), KEYWORD_POPULARITY_SQL.format(actions=WHOLE, k=20))
+
+
+def test_sessions_by_inactivity(spark, tables):
+    compare(tables, report_jobs.sessions_by_inactivity(spark, tables),
+            SESSIONS_BY_INACTIVITY_SQL.format(actions=WHOLE, gap=1800))
+
+
+def test_user_retention_cohorts(spark, tables):
+    compare(tables, report_jobs.user_retention_cohorts(spark, tables), USER_RETENTION_COHORTS_SQL.format(actions=WHOLE))
