@@ -147,3 +147,42 @@ def unique_users_approx(clicks: DataFrame, lg_k: int = AD_USERS_LG_K) -> DataFra
     return with_date(clicks).groupBy("date", "ad_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user_id"), lg_k)).cast("double").alias("approx_users")
     )
+
+
+# DuckDB SQL for the distinct valid clicks of the stored feed (ad_click_feed).
+AD_CLICKS_SQL = """
+WITH m AS (SELECT string_split_regex(trim(message, ' '), ' +') AS p FROM ad_click_feed
+           WHERE message IS NOT NULL AND trim(message, ' ') <> ''),
+v AS (SELECT p, TRY_CAST(p[1] AS BIGINT) AS ms, TRY_CAST(p[4] AS BIGINT) AS u, TRY_CAST(p[5] AS BIGINT) AS ad
+      FROM m WHERE len(p) = 5 AND regexp_full_match(p[1], '[0-9]+') AND regexp_full_match(p[4], '[0-9]+')
+                   AND regexp_full_match(p[5], '[0-9]+'))
+SELECT DISTINCT epoch_ms(ms) AS ts, p[2] AS province, p[3] AS city, u AS user_id, ad AS ad_id
+FROM v WHERE ms IS NOT NULL AND u IS NOT NULL AND ad IS NOT NULL AND ms <= 9223372036854775
+"""
+
+# DuckDB SQL for per-user daily clicks; {clicks} is the distinct clicks SQL.
+AD_USER_CLICKS_SQL = """
+SELECT strftime(ts, '%Y-%m-%d') AS date, user_id, ad_id, count(*) AS click_count
+FROM ({clicks}) GROUP BY ALL
+"""
+
+# DuckDB SQL for the clicks of users never listed at threshold {threshold}.
+AD_CLEAN_CLICKS_SQL = """
+WITH c AS ({clicks}),
+b AS (SELECT DISTINCT user_id FROM (""" + AD_USER_CLICKS_SQL.replace("{clicks}", "SELECT * FROM c") + """)
+      WHERE click_count >= {threshold})
+SELECT * FROM c WHERE user_id NOT IN (SELECT user_id FROM b)
+"""
+
+# DuckDB SQL for clean clicks per day, province, city and ad ({clean}).
+AD_STATS_SQL = """
+SELECT strftime(ts, '%Y-%m-%d') AS date, province, city, ad_id, count(*) AS click_count
+FROM ({clean}) GROUP BY ALL
+"""
+
+# DuckDB SQL for clean clicks per day, hour, minute and ad ({clean}).
+AD_CLICK_TREND_SQL = """
+SELECT strftime(ts, '%Y-%m-%d') AS date, strftime(ts, '%H') AS hour, strftime(ts, '%M') AS minute,
+       ad_id, count(*) AS click_count
+FROM ({clean}) GROUP BY ALL
+"""

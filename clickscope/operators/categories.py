@@ -91,3 +91,12 @@ SELECT category_id, count(*) FILTER (WHERE kind = 0) AS click_count,
        count(*) FILTER (WHERE kind = 2) AS pay_count
 FROM o GROUP BY category_id
 """
+
+# DuckDB SQL for category_conversion; {counts} is the category counts SQL.
+CATEGORY_CONVERSION_SQL = """
+WITH c AS ({counts})
+SELECT category_id, click_count, order_count, pay_count,
+       CASE WHEN click_count = 0 THEN NULL ELSE order_count / click_count END AS order_rate,
+       CASE WHEN order_count = 0 THEN NULL ELSE pay_count / order_count END AS pay_rate
+FROM c
+"""

@@ -191,3 +191,14 @@ SELECT page_id, CAST(sum(landing) AS BIGINT) AS landing_sessions, CAST(sum(exit)
        CAST(sum(bounce) AS BIGINT) AS bounce_sessions
 FROM e GROUP BY page_id
 """
+
+# DuckDB SQL for page_dwell_times over typed actions ({actions}).
+PAGE_DWELL_TIMES_SQL = """
+WITH a AS (SELECT * FROM ({actions}) WHERE action_time IS NOT NULL AND page_id IS NOT NULL),
+n AS (SELECT page_id, date_diff('second', action_time, lead(action_time) OVER w) AS dwell
+      FROM a WINDOW w AS (PARTITION BY session_id ORDER BY action_time, page_id))
+SELECT page_id, count(*) AS views, count(dwell) AS dwell_count,
+       CAST(coalesce(sum(dwell), 0) AS BIGINT) AS total_dwell_seconds,
+       CASE WHEN count(dwell) = 0 THEN NULL ELSE sum(dwell) / count(dwell) END AS avg_dwell_seconds
+FROM n GROUP BY page_id
+"""

@@ -3,8 +3,15 @@
 import pytest
 
 from clickscope.operators.actions import NORMALIZED_ACTIONS_SQL
-from clickscope.operators.categories import CATEGORY_COUNTS_SQL
-from clickscope.operators.pages import LANDING_PAGES_SQL, PAGE_TRANSITIONS_SQL
+from clickscope.operators.ads import (
+    AD_CLEAN_CLICKS_SQL,
+    AD_CLICK_TREND_SQL,
+    AD_CLICKS_SQL,
+    AD_STATS_SQL,
+    AD_USER_CLICKS_SQL,
+)
+from clickscope.operators.categories import CATEGORY_CONVERSION_SQL, CATEGORY_COUNTS_SQL
+from clickscope.operators.pages import LANDING_PAGES_SQL, PAGE_DWELL_TIMES_SQL, PAGE_TRANSITIONS_SQL
 from clickscope.operators.products import AREA_PRODUCT_CLICKS_SQL
 from clickscope.operators.sessions import SESSION_ROLLUP_SQL, SESSIONS_WITH_USERS_SQL
 from clickscope.operators.stats import SESSION_STATS_SQL
@@ -15,6 +22,7 @@ from clickscope.operators.users import (
     USER_RETENTION_COHORTS_SQL,
 )
 from clickscope.plans import report_jobs, session_jobs
+from clickscope.streaming import ad_jobs
 from clickscope.plans.common import WHOLE_LOG_START
 
 from .helpers import duckdb_rows, normalize, spark_rows
@@ -98,3 +106,28 @@ def test_sessions_by_inactivity(spark, tables):
 
 def test_user_retention_cohorts(spark, tables):
     compare(tables, report_jobs.user_retention_cohorts(spark, tables), USER_RETENTION_COHORTS_SQL.format(actions=WHOLE))
+
+
+def test_category_conversion(spark, tables):
+    compare(tables, report_jobs.category_conversion(spark, tables),
+            CATEGORY_CONVERSION_SQL.format(counts=CATEGORY_COUNTS_SQL.format(actions=WHOLE)))
+
+
+def test_page_dwell_times(spark, tables):
+    compare(tables, report_jobs.page_dwell_times(spark, tables), PAGE_DWELL_TIMES_SQL.format(actions=WHOLE))
+
+
+def test_ad_clicks(spark, tables):
+    compare(tables, ad_jobs.batch_clicks(spark, tables), AD_CLICKS_SQL)
+
+
+def test_ad_user_clicks(spark, tables):
+    compare(tables, ad_jobs.ad_user_clicks(spark, tables), AD_USER_CLICKS_SQL.format(clicks=AD_CLICKS_SQL))
+
+
+@pytest.mark.parametrize("threshold", [1, 3, 5])
+def test_ad_stats_and_trend(spark, tables, threshold):
+    clean = AD_CLEAN_CLICKS_SQL.format(clicks=AD_CLICKS_SQL, threshold=threshold)
+    compare(tables, ad_jobs.ad_clicks_clean(spark, tables, threshold), clean)
+    compare(tables, ad_jobs.ad_stats(spark, tables, threshold), AD_STATS_SQL.format(clean=clean))
+    compare(tables, ad_jobs.ad_click_trend(spark, tables, threshold), AD_CLICK_TREND_SQL.format(clean=clean))
