@@ -186,3 +186,16 @@ SELECT strftime(ts, '%Y-%m-%d') AS date, strftime(ts, '%H') AS hour, strftime(ts
        ad_id, count(*) AS click_count
 FROM ({clean}) GROUP BY ALL
 """
+
+# DuckDB SQL for the blacklist at {threshold}; {user_clicks} is the per-user daily clicks SQL.
+AD_BLACKLIST_SQL = """
+SELECT DISTINCT user_id FROM ({user_clicks}) WHERE click_count >= {threshold}
+"""
+
+# DuckDB SQL for the top three ads per day and province; {stats} is the ad statistics SQL.
+AD_PROVINCE_TOP_SQL = """
+WITH p AS (SELECT date, province, ad_id, CAST(sum(click_count) AS BIGINT) AS click_count
+           FROM ({stats}) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY date, province ORDER BY click_count DESC, ad_id) AS rn FROM p)
+SELECT date, province, ad_id, click_count FROM r WHERE rn <= 3
+"""

@@ -202,3 +202,16 @@ SELECT page_id, count(*) AS views, count(dwell) AS dwell_count,
        CASE WHEN count(dwell) = 0 THEN NULL ELSE sum(dwell) / count(dwell) END AS avg_dwell_seconds
 FROM n GROUP BY page_id
 """
+
+# DuckDB SQL for funnel_paths over typed actions ({actions}): the first
+# {steps} pages of each session, top {top} paths.
+FUNNEL_PATHS_SQL = """
+WITH a AS (SELECT * FROM ({actions}) WHERE action_time IS NOT NULL AND page_id IS NOT NULL),
+n AS (SELECT session_id, page_id,
+             row_number() OVER (PARTITION BY session_id ORDER BY action_time, page_id) AS k FROM a),
+p AS (SELECT session_id, string_agg(CAST(page_id AS VARCHAR), '>' ORDER BY k) AS path
+      FROM n WHERE k <= {steps} GROUP BY session_id),
+c AS (SELECT path, count(*) AS sessions FROM p GROUP BY path)
+SELECT path, sessions, CAST(row_number() OVER (ORDER BY sessions DESC, path) AS INTEGER) AS rank
+FROM c ORDER BY rank LIMIT {top}
+"""

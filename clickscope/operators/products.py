@@ -72,3 +72,14 @@ SELECT g.area, lv.area_level, g.product_id,
        g.click_count
 FROM g LEFT JOIN lv ON g.area = lv.area
 """
+
+# DuckDB SQL for area_top_products; {area_clicks} is the area product clicks SQL.
+AREA_TOP_PRODUCTS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY area ORDER BY click_count DESC, product_id) AS rn
+           FROM ({area_clicks}))
+SELECT r.area, r.area_level, r.product_id, r.city_infos, r.click_count, p.product_name,
+       CASE WHEN json_valid(p.extend_info) THEN json_extract_string(p.extend_info, '$.product_status') END
+         AS product_status
+FROM r LEFT JOIN catalog_products p ON r.product_id = p.product_id
+WHERE r.rn <= 3
+"""

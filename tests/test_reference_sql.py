@@ -4,15 +4,22 @@ import pytest
 
 from clickscope.operators.actions import NORMALIZED_ACTIONS_SQL
 from clickscope.operators.ads import (
+    AD_BLACKLIST_SQL,
     AD_CLEAN_CLICKS_SQL,
     AD_CLICK_TREND_SQL,
     AD_CLICKS_SQL,
+    AD_PROVINCE_TOP_SQL,
     AD_STATS_SQL,
     AD_USER_CLICKS_SQL,
 )
 from clickscope.operators.categories import CATEGORY_CONVERSION_SQL, CATEGORY_COUNTS_SQL
-from clickscope.operators.pages import LANDING_PAGES_SQL, PAGE_DWELL_TIMES_SQL, PAGE_TRANSITIONS_SQL
-from clickscope.operators.products import AREA_PRODUCT_CLICKS_SQL
+from clickscope.operators.pages import (
+    FUNNEL_PATHS_SQL,
+    LANDING_PAGES_SQL,
+    PAGE_DWELL_TIMES_SQL,
+    PAGE_TRANSITIONS_SQL,
+)
+from clickscope.operators.products import AREA_PRODUCT_CLICKS_SQL, AREA_TOP_PRODUCTS_SQL
 from clickscope.operators.sessions import SESSION_ROLLUP_SQL, SESSIONS_WITH_USERS_SQL
 from clickscope.operators.stats import SESSION_STATS_SQL
 from clickscope.operators.keywords import KEYWORD_POPULARITY_SQL
@@ -131,3 +138,21 @@ def test_ad_stats_and_trend(spark, tables, threshold):
     compare(tables, ad_jobs.ad_clicks_clean(spark, tables, threshold), clean)
     compare(tables, ad_jobs.ad_stats(spark, tables, threshold), AD_STATS_SQL.format(clean=clean))
     compare(tables, ad_jobs.ad_click_trend(spark, tables, threshold), AD_CLICK_TREND_SQL.format(clean=clean))
+
+
+@pytest.mark.parametrize("threshold", [1, 5])
+def test_ad_blacklist_and_province_top(spark, tables, threshold):
+    user_clicks = AD_USER_CLICKS_SQL.format(clicks=AD_CLICKS_SQL)
+    listed = AD_BLACKLIST_SQL.format(user_clicks=user_clicks, threshold=threshold)
+    compare(tables, ad_jobs.ad_blacklist(spark, tables, threshold), listed)
+    stats = AD_STATS_SQL.format(clean=AD_CLEAN_CLICKS_SQL.format(clicks=AD_CLICKS_SQL, threshold=threshold))
+    compare(tables, ad_jobs.ad_province_top(spark, tables, threshold), AD_PROVINCE_TOP_SQL.format(stats=stats))
+
+
+def test_area_top_products(spark, tables):
+    sql = AREA_TOP_PRODUCTS_SQL.format(area_clicks=AREA_PRODUCT_CLICKS_SQL.format(actions=WHOLE))
+    compare(tables, report_jobs.area_top_products(spark, tables), sql)
+
+
+def test_funnel_paths_top(spark, tables):
+    compare(tables, report_jobs.funnel_paths_top(spark, tables), FUNNEL_PATHS_SQL.format(actions=WHOLE, steps=5, top=50))
