@@ -100,3 +100,12 @@ SELECT category_id, click_count, order_count, pay_count,
        CASE WHEN order_count = 0 THEN NULL ELSE pay_count / order_count END AS pay_rate
 FROM c
 """
+
+# DuckDB SQL for the top ten categories of task {task_id}; {counts} is the
+# category counts SQL over the task's filtered session actions.
+TOP_CATEGORIES_SQL = """
+SELECT CAST({task_id} AS BIGINT) AS task_id, category_id, click_count, order_count, pay_count,
+       CAST(row_number() OVER (ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id)
+            AS INTEGER) AS rank
+FROM ({counts}) ORDER BY rank LIMIT 10
+"""

@@ -129,3 +129,18 @@ SELECT CAST({task_id} AS BIGINT) AS task_id, n AS session_count,
   CASE WHEN n > 0 THEN ((200 * s6 + n) // (2 * n)) / 100.0 END AS step_length_60_ratio
 FROM c
 """
+
+# DuckDB SQL for sessions_per_hour of task {task_id}; {sessions} is the SQL of
+# its filtered sessions.
+SESSIONS_PER_HOUR_SQL = """
+SELECT CAST({task_id} AS BIGINT) AS task_id, CAST(start_time AS DATE) AS date,
+       CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS session_count
+FROM ({sessions}) WHERE start_time IS NOT NULL GROUP BY ALL
+"""
+
+# DuckDB SQL for sessions_per_day; {per_hour} is the sessions-per-hour SQL.
+SESSIONS_PER_DAY_SQL = """
+WITH d AS (SELECT task_id, date, CAST(sum(session_count) AS BIGINT) AS session_count
+           FROM ({per_hour}) GROUP BY ALL)
+SELECT task_id, date, session_count, count(*) OVER () AS days FROM d
+"""

@@ -12,7 +12,7 @@ from clickscope.operators.ads import (
     AD_STATS_SQL,
     AD_USER_CLICKS_SQL,
 )
-from clickscope.operators.categories import CATEGORY_CONVERSION_SQL, CATEGORY_COUNTS_SQL
+from clickscope.operators.categories import CATEGORY_CONVERSION_SQL, CATEGORY_COUNTS_SQL, TOP_CATEGORIES_SQL
 from clickscope.operators.pages import (
     FUNNEL_PATHS_SQL,
     LANDING_PAGES_SQL,
@@ -21,7 +21,7 @@ from clickscope.operators.pages import (
 )
 from clickscope.operators.products import AREA_PRODUCT_CLICKS_SQL, AREA_TOP_PRODUCTS_SQL
 from clickscope.operators.sessions import SESSION_ROLLUP_SQL, SESSIONS_WITH_USERS_SQL
-from clickscope.operators.stats import SESSION_STATS_SQL
+from clickscope.operators.stats import SESSION_STATS_SQL, SESSIONS_PER_DAY_SQL, SESSIONS_PER_HOUR_SQL
 from clickscope.operators.keywords import KEYWORD_POPULARITY_SQL
 from clickscope.operators.users import (
     SESSIONS_BY_INACTIVITY_SQL,
@@ -156,3 +156,16 @@ def test_area_top_products(spark, tables):
 
 def test_funnel_paths_top(spark, tables):
     compare(tables, report_jobs.funnel_paths_top(spark, tables), FUNNEL_PATHS_SQL.format(actions=WHOLE, steps=5, top=50))
+
+
+@pytest.mark.parametrize("task_id,start,end", [(2, "2026-06-03", "2026-06-04"), (26, "2026-06-14", "2026-06-16")])
+def test_task_reports_of_unfiltered_tasks(spark, tables, task_id, start, end):
+    typed = NORMALIZED_ACTIONS_SQL.format(start=start, end=end)
+    sessions = SESSIONS_WITH_USERS_SQL.format(rollup=SESSION_ROLLUP_SQL.format(typed=typed))
+    per_hour = SESSIONS_PER_HOUR_SQL.format(task_id=task_id, sessions=sessions)
+    compare(tables, session_jobs.sessions_per_hour(spark, tables, task_id), per_hour)
+    compare(tables, session_jobs.sessions_per_day(spark, tables, task_id), SESSIONS_PER_DAY_SQL.format(per_hour=per_hour))
+    actions = f"SELECT * FROM ({typed}) WHERE session_id IN (SELECT session_id FROM ({sessions}))"
+    counts = CATEGORY_COUNTS_SQL.format(actions=actions)
+    compare(tables, report_jobs.category_counts(spark, tables, task_id), f"SELECT {task_id} AS task_id, * FROM ({counts})")
+    compare(tables, report_jobs.top_categories(spark, tables, task_id), TOP_CATEGORIES_SQL.format(task_id=task_id, counts=counts))
