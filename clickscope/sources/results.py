@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,10 +82,16 @@ class ResultStore:
         if not values:
             return
         name = self._register(table, df, tag_column)
-        rows = df.where(F.col(tag_column).isin(values))
-        ordered = rows.select(*[c for c in df.columns if c != tag_column], tag_column)
-        (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name))
-        present = {r[0] for r in rows.select(tag_column).distinct().collect()}
+        # Kept (memory, then disk) for the one write and the look-up of the
+        # tags it held, so the rows are computed once; a lost block is
+        # recomputed from the plan.
+        rows = df.where(F.col(tag_column).isin(values)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            ordered = rows.select(*[c for c in df.columns if c != tag_column], tag_column)
+            (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name))
+            present = {r[0] for r in rows.select(tag_column).distinct().collect()}
+        finally:
+            rows.unpersist()
         for value in values:
             if value not in present:
                 self.replace(table, df.limit(0), tag_column, value)
