@@ -41,3 +41,24 @@ def action_quality_report(raw: DataFrame, users: DataFrame, cities: DataFrame) -
         rows_where(F.col("city_id").isNotNull() & F.col("_known_city").isNull()).alias("unknown_city_rows"),
         rows_where(F.col("user_id").isNull()).alias("null_user_rows"),
     )
+
+
+# DuckDB SQL for action_quality_report over the raw tables; a time is
+# parsable under the same layout rule as in the typed actions.
+ACTION_QUALITY_REPORT_SQL = """
+WITH v AS (SELECT *, CASE WHEN regexp_full_match(action_time,
+                            '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}')
+                          THEN try_strptime(action_time, '%Y-%m-%d %H:%M:%S') END AS t
+           FROM visit_actions),
+d AS (SELECT date, count(*) AS n FROM (SELECT DISTINCT * FROM visit_actions) GROUP BY date)
+SELECT v.date, count(*) AS rows, count(*) - any_value(d.n) AS repeated_rows,
+       count(*) FILTER (WHERE session_id IS NULL) AS null_session_rows,
+       count(*) FILTER (WHERE t IS NULL) AS bad_time_rows,
+       count(*) FILTER (WHERE t IS NOT NULL AND CAST(t AS DATE) < TRY_CAST(v.date AS DATE)) AS late_rows,
+       count(*) FILTER (WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM shop_users))
+         AS unknown_user_rows,
+       count(*) FILTER (WHERE city_id IS NOT NULL AND city_id NOT IN (SELECT city_id FROM city_areas))
+         AS unknown_city_rows,
+       count(*) FILTER (WHERE user_id IS NULL) AS null_user_rows
+FROM v JOIN d ON v.date = d.date GROUP BY v.date
+"""

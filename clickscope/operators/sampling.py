@@ -127,3 +127,18 @@ def session_detail(actions: DataFrame, task_id: int) -> DataFrame:
         *[join_ids(F.col(c)).alias(c) for c in
           ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")],
     )
+
+
+# DuckDB SQL for sample_quotas at sample size {size}; {per_hour} is the
+# sessions-per-hour SQL of the task.
+SAMPLE_QUOTAS_SQL = """
+WITH h AS ({per_hour}),
+t AS (SELECT task_id, date, hour, session_count AS hour_sessions,
+             CAST(sum(session_count) OVER (PARTITION BY date) AS BIGINT) AS day_sessions,
+             CAST({size} // (SELECT count(DISTINCT date) FROM h) AS BIGINT) AS per_day
+      FROM h)
+SELECT task_id, date, hour, hour_sessions, day_sessions, per_day,
+       CAST(least(hour_sessions, floor(CAST(hour_sessions AS DOUBLE) / CAST(day_sessions AS DOUBLE)
+                                       * CAST(per_day AS DOUBLE))) AS BIGINT) AS quota
+FROM t
+"""

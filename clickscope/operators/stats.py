@@ -144,3 +144,30 @@ WITH d AS (SELECT task_id, date, CAST(sum(session_count) AS BIGINT) AS session_c
            FROM ({per_hour}) GROUP BY ALL)
 SELECT task_id, date, session_count, count(*) OVER () AS days FROM d
 """
+
+# DuckDB SQL for visit_length_histogram of task {task_id} over its filtered
+# sessions ({sessions}); the buckets are the inclusive second ranges.
+VISIT_LENGTH_HISTOGRAM_SQL = """
+WITH b(bucket, lo, hi) AS (VALUES ('1s_3s', 1, 3), ('4s_6s', 4, 6), ('7s_9s', 7, 9), ('10s_30s', 10, 30),
+                                  ('30s_60s', 31, 60), ('1m_3m', 61, 180), ('3m_10m', 181, 600),
+                                  ('10m_30m', 601, 1800), ('30m', 1801, NULL))
+SELECT CAST({task_id} AS BIGINT) AS task_id, b.bucket, count(s.visit_length) AS session_count
+FROM b LEFT JOIN ({sessions}) s ON s.visit_length >= b.lo AND (b.hi IS NULL OR s.visit_length <= b.hi)
+GROUP BY b.bucket
+"""
+
+# DuckDB SQL for step_length_histogram, as above with the step ranges.
+STEP_LENGTH_HISTOGRAM_SQL = """
+WITH b(bucket, lo, hi) AS (VALUES ('1_3', 1, 3), ('4_6', 4, 6), ('7_9', 7, 9), ('10_30', 10, 30),
+                                  ('30_60', 31, 60), ('60', 61, NULL))
+SELECT CAST({task_id} AS BIGINT) AS task_id, b.bucket, count(s.step_length) AS session_count
+FROM b LEFT JOIN ({sessions}) s ON s.step_length >= b.lo AND (b.hi IS NULL OR s.step_length <= b.hi)
+GROUP BY b.bucket
+"""
+
+# DuckDB SQL for session_count of task {task_id}: {before} and {after} are
+# the SQL of its sessions before and after the filters.
+SESSION_COUNT_SQL = """
+SELECT CAST({task_id} AS BIGINT) AS task_id, (SELECT count(*) FROM ({before})) AS sessions_before,
+       (SELECT count(*) FROM ({after})) AS sessions_after
+"""

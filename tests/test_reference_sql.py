@@ -21,7 +21,16 @@ from clickscope.operators.pages import (
 )
 from clickscope.operators.products import AREA_PRODUCT_CLICKS_SQL, AREA_TOP_PRODUCTS_SQL
 from clickscope.operators.sessions import SESSION_ROLLUP_SQL, SESSIONS_WITH_USERS_SQL
-from clickscope.operators.stats import SESSION_STATS_SQL, SESSIONS_PER_DAY_SQL, SESSIONS_PER_HOUR_SQL
+from clickscope.operators.quality import ACTION_QUALITY_REPORT_SQL
+from clickscope.operators.sampling import SAMPLE_QUOTAS_SQL
+from clickscope.operators.stats import (
+    SESSION_COUNT_SQL,
+    SESSION_STATS_SQL,
+    SESSIONS_PER_DAY_SQL,
+    SESSIONS_PER_HOUR_SQL,
+    STEP_LENGTH_HISTOGRAM_SQL,
+    VISIT_LENGTH_HISTOGRAM_SQL,
+)
 from clickscope.operators.keywords import KEYWORD_POPULARITY_SQL
 from clickscope.operators.users import (
     SESSIONS_BY_INACTIVITY_SQL,
@@ -169,3 +178,21 @@ def test_task_reports_of_unfiltered_tasks(spark, tables, task_id, start, end):
     counts = CATEGORY_COUNTS_SQL.format(actions=actions)
     compare(tables, report_jobs.category_counts(spark, tables, task_id), f"SELECT {task_id} AS task_id, * FROM ({counts})")
     compare(tables, report_jobs.top_categories(spark, tables, task_id), TOP_CATEGORIES_SQL.format(task_id=task_id, counts=counts))
+
+
+@pytest.mark.parametrize("task_id,start,end", [(2, "2026-06-03", "2026-06-04"), (26, "2026-06-14", "2026-06-16")])
+def test_counts_and_quotas_of_unfiltered_tasks(spark, tables, task_id, start, end):
+    typed = NORMALIZED_ACTIONS_SQL.format(start=start, end=end)
+    sessions = SESSIONS_WITH_USERS_SQL.format(rollup=SESSION_ROLLUP_SQL.format(typed=typed))
+    compare(tables, session_jobs.visit_length_histogram(spark, tables, task_id),
+            VISIT_LENGTH_HISTOGRAM_SQL.format(task_id=task_id, sessions=sessions))
+    compare(tables, session_jobs.step_length_histogram(spark, tables, task_id),
+            STEP_LENGTH_HISTOGRAM_SQL.format(task_id=task_id, sessions=sessions))
+    compare(tables, session_jobs.session_count(spark, tables, task_id),
+            SESSION_COUNT_SQL.format(task_id=task_id, before=sessions, after=sessions))
+    per_hour = SESSIONS_PER_HOUR_SQL.format(task_id=task_id, sessions=sessions)
+    compare(tables, session_jobs.sample_quotas(spark, tables, task_id), SAMPLE_QUOTAS_SQL.format(per_hour=per_hour, size=100))
+
+
+def test_action_quality_report(spark, tables):
+    compare(tables, report_jobs.action_quality_report(spark, tables), ACTION_QUALITY_REPORT_SQL)
