@@ -113,7 +113,8 @@ def session_actions(actions: DataFrame, sessions: DataFrame, small: bool = False
     size (a sample of at most N sessions) that is broadcast.
     """
     ids = sessions.select("session_id")
-    return actions.join(F.broadcast(ids) if small else ids, "session_id", "left_semi")
+    kept = actions.join(F.broadcast(ids) if small else ids, "session_id", "left_semi")
+    return kept.select(*actions.columns)
 
 
 def session_detail(actions: DataFrame, task_id: int) -> DataFrame:
@@ -142,3 +143,27 @@ SELECT task_id, date, hour, hour_sessions, day_sessions, per_day,
                                        * CAST(per_day AS DOUBLE))) AS BIGINT) AS quota
 FROM t
 """
+
+# DuckDB SQL for sample_sessions of task {task_id} with seed {seed}:
+# {sessions} is the SQL of its filtered sessions, {quotas} its quota SQL.
+SAMPLE_SESSIONS_SQL = """
+WITH r AS (SELECT *, CAST(start_time AS DATE) AS d, CAST(hour(start_time) AS INTEGER) AS h,
+                  row_number() OVER (PARTITION BY CAST(start_time AS DATE), hour(start_time)
+                                     ORDER BY md5('{seed}:' || session_id), session_id) AS rn
+           FROM ({sessions}) WHERE start_time IS NOT NULL)
+SELECT CAST({task_id} AS BIGINT) AS task_id, r.session_id, r.start_time, r.search_keywords, r.click_category_ids
+FROM r JOIN ({quotas}) q ON r.d = q.date AND r.h = q.hour
+WHERE r.rn <= q.quota
+"""
+
+# DuckDB SQL for session_detail of task {task_id}; {actions} is the SQL of
+# the sampled sessions' typed actions.
+SESSION_DETAIL_SQL = """
+SELECT CAST({task_id} AS BIGINT) AS task_id, user_id, session_id, page_id,
+       strftime(action_time, '%Y-%m-%d %H:%M:%S') AS action_time, search_keyword, click_category_id,
+       click_product_id, array_to_string(order_category_ids, ',') AS order_category_ids,
+       array_to_string(order_product_ids, ',') AS order_product_ids,
+       array_to_string(pay_category_ids, ',') AS pay_category_ids,
+       array_to_string(pay_product_ids, ',') AS pay_product_ids
+FROM ({actions})
+"""

@@ -22,7 +22,7 @@ from clickscope.operators.pages import (
 from clickscope.operators.products import AREA_PRODUCT_CLICKS_SQL, AREA_TOP_PRODUCTS_SQL
 from clickscope.operators.sessions import SESSION_ROLLUP_SQL, SESSIONS_WITH_USERS_SQL
 from clickscope.operators.quality import ACTION_QUALITY_REPORT_SQL
-from clickscope.operators.sampling import SAMPLE_QUOTAS_SQL
+from clickscope.operators.sampling import SAMPLE_QUOTAS_SQL, SAMPLE_SESSIONS_SQL, SESSION_DETAIL_SQL
 from clickscope.operators.stats import (
     SESSION_COUNT_SQL,
     SESSION_STATS_SQL,
@@ -196,3 +196,16 @@ def test_counts_and_quotas_of_unfiltered_tasks(spark, tables, task_id, start, en
 
 def test_action_quality_report(spark, tables):
     compare(tables, report_jobs.action_quality_report(spark, tables), ACTION_QUALITY_REPORT_SQL)
+
+
+@pytest.mark.parametrize("task_id,start,end", [(2, "2026-06-03", "2026-06-04"), (26, "2026-06-14", "2026-06-16")])
+def test_sample_and_detail_of_unfiltered_tasks(spark, tables, task_id, start, end):
+    typed = NORMALIZED_ACTIONS_SQL.format(start=start, end=end)
+    sessions = SESSIONS_WITH_USERS_SQL.format(rollup=SESSION_ROLLUP_SQL.format(typed=typed))
+    quotas = SAMPLE_QUOTAS_SQL.format(per_hour=SESSIONS_PER_HOUR_SQL.format(task_id=task_id, sessions=sessions), size=100)
+    sample = SAMPLE_SESSIONS_SQL.format(task_id=task_id, seed=42, sessions=sessions, quotas=quotas)
+    compare(tables, session_jobs.sample_sessions(spark, tables, task_id), sample)
+    actions = f"SELECT * FROM ({typed}) WHERE session_id IN (SELECT session_id FROM ({sample}))"
+    compare(tables, session_jobs.sampled_session_actions(spark, tables, task_id), actions)
+    compare(tables, session_jobs.session_detail(spark, tables, task_id),
+            SESSION_DETAIL_SQL.format(task_id=task_id, actions=actions))
