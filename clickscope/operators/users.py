@@ -27,7 +27,8 @@ def user_activity_summary(actions: DataFrame) -> DataFrame:
     )
 
 
-def sessions_by_inactivity(actions: DataFrame, gap_seconds: int = INACTIVITY_GAP_SECONDS) -> DataFrame:
+def sessions_by_inactivity(actions: DataFrame, gap_seconds: int = INACTIVITY_GAP_SECONDS,
+                           checkpoint=None) -> DataFrame:
     """Split each user's activity at gaps of more than ``gap_seconds``.
 
     Rows are first folded into buckets of ``gap_seconds`` width: two rows of
@@ -35,19 +36,29 @@ def sessions_by_inactivity(actions: DataFrame, gap_seconds: int = INACTIVITY_GAP
     buckets. The ordered window then runs over at most one row per user and
     bucket instead of every action, which keeps a very active user (a crawler
     holding a large share of the log) from sorting all its rows in one task.
-    Upstream sessions are counted from distinct (user, bucket, session) rows,
-    folded map-side and numbered by a join on (user, bucket), so no list of
-    session ids is ever gathered into one row.
+    The log is folded map-side into one row per (user, bucket, session); the
+    bucket rows and the upstream session counts both come from that table
+    (the counts through a join on (user, bucket) to the numbered buckets),
+    so no list of session ids is ever gathered into one row. ``checkpoint``
+    (a DataFrame -> DataFrame function) materializes that table once, so its
+    uses do not each read the log again.
     """
     rows = actions.where(F.col("user_id").isNotNull() & F.col("action_time").isNotNull()).select(
         "user_id", "session_id", "action_time",
         F.floor(ntz_epoch_seconds(F.col("action_time")) / gap_seconds).alias("_bucket"),
     )
-    buckets = rows.groupBy("user_id", "_bucket").agg(
+    per_session = rows.groupBy("user_id", "_bucket", "session_id").agg(
         F.min("action_time").alias("_first"),
         F.max("action_time").alias("_last"),
         F.count(F.lit(1)).alias("_rows"),
     )
+    if checkpoint is not None:
+        per_session = checkpoint(per_session)
+    buckets = per_session.groupBy("user_id", "_bucket").agg(
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.sum("_rows").alias("_rows"),
+    )
     order = Window.partitionBy("user_id").orderBy("_bucket")
     previous_last = F.lag("_last").over(order)
     starts = F.when(
@@ -62,9 +73,9 @@ def sessions_by_inactivity(actions: DataFrame, gap_seconds: int = INACTIVITY_GAP
         F.max("_last").alias("session_end"),
         F.sum("_rows").cast("bigint").alias("step_count"),
     )
-    bucket_sessions = rows.where(F.col("session_id").isNotNull()).select(
+    bucket_sessions = per_session.where(F.col("session_id").isNotNull()).select(
         "user_id", "_bucket", "session_id"
-    ).distinct()
+    )
     upstream = bucket_sessions.join(
         numbered.select("user_id", "_bucket", "_session"), ["user_id", "_bucket"]
     ).groupBy("user_id", "_session").agg(F.count_distinct("session_id").alias("_upstream"))

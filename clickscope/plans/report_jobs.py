@@ -118,7 +118,9 @@ def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sessions_by_inactivity(spark: SparkSession, tables_dir: str, start_date: str = WHOLE_LOG_START,
                            end_date: str | None = None) -> DataFrame:
-    return users.sessions_by_inactivity(typed_actions(spark, tables_dir, start_date, end_date))
+    shared_dir(spark)
+    return users.sessions_by_inactivity(typed_actions(spark, tables_dir, start_date, end_date),
+                                        checkpoint=lambda df: df.checkpoint())
 
 
 def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
