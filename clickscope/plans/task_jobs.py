@@ -195,11 +195,19 @@ def run_all_session_tasks(spark: SparkSession, tables_dir: str) -> AllTasksResul
     days = session_days(actions)
     # The log's days straight from the date column (a one-column scan folded
     # map-side), not from the (day, session) roll-up, so the size check below
-    # does not run the roll-up a second time.
-    task_days = actions.select("date").distinct().join(
-        chosen.select("task_id", "start_date", "end_date"),
-        (F.col("date") >= F.col("start_date"))
-        & (F.col("end_date").isNull() | (F.col("date") <= F.col("end_date"))),
+    # does not run the roll-up a second time. Each task's range, clamped to
+    # the log's first and last day, is expanded into its days and matched to
+    # the log's days by an equi-join on date.
+    log_days = actions.select("date").distinct()
+    first_day, last_day = log_days.agg(F.min("date"), F.max("date")).first()
+    first_lit, last_lit = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    spans = chosen.select(
+        "task_id",
+        F.greatest(F.col("start_date"), first_lit).alias("_from"),
+        F.least(F.coalesce(F.col("end_date"), last_lit), last_lit).alias("_to"),
+    ).where(F.col("_from") <= F.col("_to"))
+    task_days = spans.select("task_id", F.explode(F.sequence("_from", "_to")).alias("date")).join(
+        log_days, "date"
     ).select("task_id", "date")
     if task_days.count() <= MAX_BROADCAST_TASK_DAYS:
         task_days = F.broadcast(task_days)
