@@ -70,7 +70,7 @@ def typed_actions_in_range(raw: DataFrame, start_date: str, end_date: str | None
 
 # DuckDB SQL over the raw ``visit_actions`` table giving the typed rows of
 # normalize_actions for an arrival-date range ({start}, {end}, inclusive);
-# the other reference queries build on it. Braces of the regular expressions
+# the other SQL checks build on it. Braces of the regular expressions
 # are doubled for ``str.format``.
 NORMALIZED_ACTIONS_SQL = """
 SELECT CAST(date AS DATE) AS date, user_id, session_id, page_id,

@@ -1,4 +1,4 @@
-"""Queries compared with their DuckDB reference SQL on the sf0.01 tables."""
+"""Queries compared with DuckDB SQL that states their result, on the sf0.01 and odd tables."""
 
 import pytest
 
