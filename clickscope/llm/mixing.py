@@ -15,7 +15,8 @@ from clickscope.runtime import shared_dir
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-SEARCH_WORDS = 20_000  # budget left to the exact search
+SEARCH_WORDS = 20_000  # most of a budget that is left to the exact search
+LEAST_SEARCH_WORDS = 1_000  # part of every budget that is kept for it
 _PLACES = 1 << 30
 
 
@@ -35,13 +36,14 @@ def share_targets(sizes: list[int], weights: list[float], most: float = MOST_REP
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their lengths sum to ``budget`` as nearly as possible from below.
 
-    Every length first gives its proportional share, then longer documents
+    Every length first gives its share of all but the last words, then longer documents
     fill up to ``SEARCH_WORDS`` of the budget's end. That rest is a bounded
     knapsack: a bit set of reachable sums grows by powers of two of each
     length's spare documents until it holds the rest.
     """
     total = int((lengths * counts).sum())
-    take = np.array([int(n) * budget // total if total else 0 for n in counts], np.int64)
+    share = max(budget - LEAST_SEARCH_WORDS, 0)
+    take = np.array([int(n) * share // total if total else 0 for n in counts], np.int64)
     left = budget - int((lengths * take).sum())
     order = [i for i in np.argsort(-lengths, kind="stable") if lengths[i] > 0]
     for i in order:
