@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # Accepted action time layout: yyyy-MM-dd H:mm:ss with a one- or two-digit
 # hour and two-digit minute and second. Anything else is not a time.
-ACTION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+ACTION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
 
 # A piece of an id list that counts as an id: a whole number.
-WHOLE_NUMBER_PATTERN = r"^[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[0-9]+\z"
 
 
 def parse_action_time(text: Column) -> Column:
@@ -35,6 +35,14 @@ def parse_action_time(text: Column) -> Column:
     )
 
 
+def json_object(text: Column, schema: str) -> Column:
+    """One whole JSON object as ``schema``; NULL for single quotes, for text
+    after the object and for anything else that is not one. The object is read
+    as the only element of an array, because the parser stops at its end."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
 def parse_date(text: Column) -> Column:
     """Parse a ``yyyy-MM-dd`` text into a date, NULL when it is not one."""
     return F.try_to_date(text, "yyyy-MM-dd")

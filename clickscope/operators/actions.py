@@ -22,7 +22,7 @@ def date_range_condition(start_date: str, end_date: str | None, column: str = "d
     names, so the predicate reaches the Parquet scan (and prunes ``date``
     partitions of a partitioned store). ``end_date`` None leaves the range open.
     """
-    if not start_date:
+    if start_date is None:
         raise ValueError("a start date is required")
     start = str(start_date)
     cond = F.col(column) >= start

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CLICK_COLUMNS = ["ts", "province", "city", "user_id", "ad_id"]
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 MILLIS_PER_DAY = 86_400_000
 # Largest epoch-millisecond value a Spark timestamp can hold.
 MAX_TIMESTAMP_MILLIS = 9_223_372_036_854_775

@@ -48,7 +48,7 @@ def overlap_condition(column: str, values: Iterable | None, element_type: str) -
 
 
 def _keep(sessions: DataFrame, cond: Column | None) -> DataFrame:
-    return sessions if cond is None else sessions.where(F.coalesce(cond, F.lit(False)))
+    return sessions if cond is None else sessions.where(cond)
 
 
 def filter_age(sessions: DataFrame, lo: int | None, hi: int | None) -> DataFrame:

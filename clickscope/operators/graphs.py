@@ -59,5 +59,5 @@ def page_rank(pairs: DataFrame, checkpoint: Callable[[DataFrame], DataFrame],
                 F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0]
             log.debug("page rank round %d: L1 change %s", round_no, change)
             if change is not None and change < tolerance:
-                break
-    return ranks
+                return ranks
+    raise RuntimeError(f"page ranks still change after {max_rounds} rounds")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickscope.functions.parse import json_object
+
 
 def area_product_clicks(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """Clicks per area and product, with the cities they came from.
@@ -41,7 +43,8 @@ def product_status(extend_info):
     """The ``product_status`` field of the product's JSON text, as text
     (a number or a quoted value both give its digits); NULL when absent or
     the text is not JSON."""
-    return F.get_json_object(extend_info, "$.product_status")
+    is_object = json_object(extend_info, "map<string,string>").isNotNull()
+    return F.when(is_object, F.get_json_object(extend_info, "$.product_status"))
 
 
 def area_top_products(clicks: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:

@@ -98,7 +98,7 @@ def session_sample_text(sample: DataFrame) -> DataFrame:
     when empty."""
     return sample.select(
         "session_id",
-        F.date_format("start_time", "yyyy-MM-dd HH:mm:ss").alias("start_time"),
+        F.col("start_time").cast("string").alias("start_time"),
         F.when(F.size("search_keywords") > 0, F.array_join(F.array_sort("search_keywords"), ","))
         .alias("search_keywords"),
         F.when(F.size("click_category_ids") > 0, join_ids(F.array_sort("click_category_ids")))
@@ -123,7 +123,7 @@ def session_detail(actions: DataFrame, task_id: int) -> DataFrame:
     return actions.select(
         F.lit(task_id).cast("bigint").alias("task_id"),
         "user_id", "session_id", "page_id",
-        F.date_format("action_time", "yyyy-MM-dd HH:mm:ss").alias("action_time"),
+        F.col("action_time").cast("string").alias("action_time"),
         "search_keyword", "click_category_id", "click_product_id",
         *[join_ids(F.col(c)).alias(c) for c in
           ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")],

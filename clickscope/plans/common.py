@@ -14,7 +14,7 @@ from clickscope.sources.tasks import TaskParams, load_task
 
 # Default range of the range-driven jobs: the whole stored log (a start
 # before any arrival day and no end).
-WHOLE_LOG_START = "1970-01-01"
+WHOLE_LOG_START = ""
 
 # Default task of the task-driven example runs: a two-day session task, so
 # the stratified sample is not empty (see sample_quotas).

@@ -27,25 +27,23 @@ RECOMMENDED_CONF = {
 }
 
 
-# Bytes of input per initial shuffle partition, and the bounds on their
-# number. Adaptive execution coalesces small partitions afterwards, so the
+# Bytes of input per initial shuffle partition, and the least
+# number of them. Adaptive execution coalesces small partitions afterwards, so the
 # count only needs to be large enough that no partition outgrows a task.
 INPUT_BYTES_PER_PARTITION = 256 * 1024 * 1024
 MIN_SHUFFLE_PARTITIONS = 200
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def scaled_conf(input_bytes: int) -> dict[str, str]:
     """Settings sized to the bytes of input a job reads.
 
-    About one shuffle partition per 256 MiB of input (at least 200, at most
-    100,000): 100 TB of action log gives the full 100,000, each shuffle
-    partition well under a task's memory. Files are split at 256 MiB, and
+    About one shuffle partition per 256 MiB of input (at least 200),
+    so each shuffle partition stays well under a task's memory. Files are split at 256 MiB, and
     adaptive execution coalesces toward 128 MiB partitions and splits any
     partition larger than 512 MiB in a skewed join.
     """
     wanted = -(-int(input_bytes) // INPUT_BYTES_PER_PARTITION)
-    partitions = max(MIN_SHUFFLE_PARTITIONS, min(MAX_SHUFFLE_PARTITIONS, wanted))
+    partitions = max(MIN_SHUFFLE_PARTITIONS, wanted)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(INPUT_BYTES_PER_PARTITION),

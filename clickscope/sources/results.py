@@ -116,33 +116,3 @@ class ResultStore:
 
     def read_task(self, table: str, columns: list[str], task_id: int) -> DataFrame:
         return self.read_tag(table, columns, "task_id", int(task_id))
-
-
-def append_rows(df: DataFrame, root: str, table: str, tag_column: str = "task_id") -> None:
-    """Append rows to a partitioned result folder without replacing anything."""
-    df.write.mode("append").partitionBy(tag_column).parquet(f"{root.rstrip('/')}/{table}")
-
-
-def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
-               batch_size: int = 1000, partitions: int | None = None) -> None:
-    """Append rows to a database table in batches, one connection per task.
-
-    Databases without a transactional replace keep append semantics; callers
-    that need rerun safety write to a :class:`ResultStore` instead.
-    """
-    out = df.repartition(partitions) if partitions else df
-    (out.write.option("batchsize", int(batch_size))
-        .jdbc(url, table, mode="append", properties=properties or {}))
-
-
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
-              partition_column: str | None = None, lower: int | None = None,
-              upper: int | None = None, partitions: int | None = None) -> DataFrame:
-    """Read a database table; a numeric ``partition_column`` with bounds
-    splits the read over ``partitions`` parallel range queries. Filters on the
-    result are pushed into the database query."""
-    if partition_column:
-        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
-                               upperBound=upper, numPartitions=partitions,
-                               properties=properties or {})
-    return spark.read.jdbc(url, table, properties=properties or {})

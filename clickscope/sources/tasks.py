@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickscope.functions.parse import json_object
+
 PARAM_SCHEMA = "map<string,array<string>>"
 
 # JSON parameter names, as stored, and the decoded column each one feeds.
@@ -61,7 +63,7 @@ def decode_task_params(tasks: DataFrame) -> DataFrame:
     an unparsable scalar; unparsable pieces of an integer list are dropped.
     ``valid`` is true when the JSON parses and has a start date.
     """
-    params = F.from_json(F.col("task_param"), PARAM_SCHEMA)
+    params = json_object(F.col("task_param"), PARAM_SCHEMA)
     cols = {"task_id": F.col("task_id"), "task_type": F.col("task_type")}
     for name, key in SCALAR_DATE_PARAMS.items():
         cols[name] = F.try_to_date(_first(params, key), "yyyy-MM-dd")

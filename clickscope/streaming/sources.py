@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickscope.runtime import table_path
 from clickscope.sources.tables import bind_schema
 
 
@@ -12,12 +13,17 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
                  files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet files of table ``name`` in ``folder`` as a stream.
 
-    Files are matched by the table's file name (``<name>.parquet``, or any
-    ``*.parquet`` file when ``folder`` holds only that table's files), read
-    with the declared schema, and bound by name like the batch readers.
+    A table is the folder ``<name>.parquet`` of part files, or loose files
+    named ``<name>.parquet`` or ``<name>`` with a number (``<name>_001.parquet``).
+    Rows are read with the declared schema and bound by name like in batch.
     """
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    is_folder = files.exists(table) and files.getFileStatus(table).isDirectory()
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    reader = reader.option("pathGlobFilter", f"{name}*.parquet")
+    if is_folder:
+        return bind_schema(reader.parquet(table_path(folder, name)), schema, name)
+    reader = reader.option("pathGlobFilter", f"{name}{{,[-_.][0-9]*}}.parquet")
     return bind_schema(reader.parquet(folder), schema, name)

@@ -1,4 +1,4 @@
-from clickscope.runtime import MAX_SHUFFLE_PARTITIONS, MIN_SHUFFLE_PARTITIONS, apply_conf, scaled_conf
+from clickscope.runtime import MIN_SHUFFLE_PARTITIONS, apply_conf, scaled_conf
 
 
 def test_scaled_partitions_follow_input_size():
@@ -6,7 +6,7 @@ def test_scaled_partitions_follow_input_size():
     assert scaled_conf(0)["spark.sql.shuffle.partitions"] == str(MIN_SHUFFLE_PARTITIONS)
     assert scaled_conf(1000 * 256 * mib)["spark.sql.shuffle.partitions"] == "1000"
     assert scaled_conf(1000 * 256 * mib + 1)["spark.sql.shuffle.partitions"] == "1001"
-    assert scaled_conf(100 * 10**12)["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
+    assert scaled_conf(100 * 10**12)["spark.sql.shuffle.partitions"] == str(-(-100 * 10**12 // (256 * mib)))
 
 
 def test_apply_conf_sets_runtime_settings(spark):
