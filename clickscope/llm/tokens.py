@@ -35,7 +35,7 @@ class _Pieces(dict):
 class TextEncoder:
     """Encodes texts as the tokenizer would, keeping the ids of up to ``keep`` distinct pieces."""
 
-    def __init__(self, definition: str, keep: int = 800_000):
+    def __init__(self, definition: str, keep: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
