@@ -36,6 +36,11 @@ class LabelledBags:
     slots: list[np.ndarray]
     counts: list[np.ndarray]
 
+    def where(self, use: np.ndarray) -> LabelledBags:
+        """The bags of the chosen rows."""
+        at = np.flatnonzero(use)
+        return LabelledBags(self.labels[at], self.shares, [self.slots[i] for i in at], [self.counts[i] for i in at])
+
 
 def _bags(batches: Iterator[pa.RecordBatch], grams: Grams) -> Iterator[pa.RecordBatch]:
     for batch in batches:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,14 +15,20 @@ from clickscope.llm.samples import Grams, LabelledBags, labelled_bags
 from clickscope.llm.text import blocks, text_sums
 
 GRAMS = Grams((3, 4, 5), 18)
+PLAIN_GRAMS = 300  # about 100 letters
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Each gram's pull towards label 1 (its embedding times the softmax weights) and the bias."""
+    """Each gram's pull towards label 1 (its embedding times the softmax weights), the bias, and a plain text's mean pull."""
 
     pull: np.ndarray
     bias: float
+    plain: float = 0.0
+
+    def mean(self, pull: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Mean pull of texts from its sum, as if some plain text followed each: a few odd grams don't decide a short text."""
+        return (pull + PLAIN_GRAMS * self.plain) / (grams + PLAIN_GRAMS)
 
 
 def fit_embeddings(bags: LabelledBags, slots: int, size: int = 8, epochs: int = 12, rate: float = 0.05,
@@ -73,9 +79,37 @@ def fit_embeddings(bags: LabelledBags, slots: int, size: int = 8, epochs: int =
     return ToxicityModel(pull, float(bias[1] - bias[0] + prior))
 
 
-def train_toxicity(rows: DataFrame, per_label: int = 1500, max_bytes: int = 20_000) -> ToxicityModel:
-    """Learn from ``rows`` (id, text, label), of which at most about ``per_label`` of each label are used."""
-    return fit_embeddings(labelled_bags(rows, GRAMS, per_label, max_bytes), 1 << GRAMS.bits)
+def _centred(model: ToxicityModel, bags: LabelledBags) -> ToxicityModel:
+    """Put a score of 0.5 where label 1 is told best (highest F1) in rows that the model has not learned from.
+
+    Averages over whole texts are small, so the trained bias alone puts most
+    texts with label 1 below 0.5. Rows weigh as their label does in the whole
+    table, and all cuts nearly as good as the best are averaged.
+    """
+    sampled = np.bincount(bags.labels, minlength=2)
+    if sampled.min() == 0:
+        return model
+    pull = np.array([model.pull[own] @ count for own, count in zip(bags.slots, bags.counts, strict=True)])
+    grams = np.array([count.sum() for count in bags.counts])
+    plain = bags.labels == 0
+    model = replace(model, plain=float(pull[plain].sum() / max(grams[plain].sum(), 1)))
+    mean = model.mean(pull, grams)
+    order = np.argsort(-mean, kind="stable")
+    mean, label = mean[order], bags.labels[order]
+    weight = (bags.shares / sampled)[label]
+    quality = 2 * np.cumsum(weight * label) / (np.cumsum(weight) + bags.shares[1])
+    cuts = (mean + np.append(mean[1:], mean[-1])) / 2
+    return replace(model, bias=-float(cuts[quality >= 0.98 * quality.max()].mean()))
+
+
+def train_toxicity(rows: DataFrame, per_label: int = 2500, max_bytes: int = 20_000) -> ToxicityModel:
+    """Learn from ``rows`` (id, text, label), of which at most about ``per_label`` of each label are used.
+
+    Every fifth of them is kept out of the training and sets the bias.
+    """
+    bags = labelled_bags(rows, GRAMS, per_label, max_bytes)
+    kept_out = np.arange(len(bags.labels)) % 5 == 4
+    return _centred(fit_embeddings(bags.where(~kept_out), 1 << GRAMS.bits), bags.where(kept_out))
 
 
 def _scores(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
@@ -84,7 +118,7 @@ def _scores(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator
             found = GRAMS.slots(data, offsets)
             pull = text_sums(sum(model.pull[s] for s in found), offsets)
             grams = sum(np.maximum(np.diff(offsets) - size + 1, 0) for size in GRAMS.sizes)
-            logit = np.clip(pull / np.maximum(grams, 1) + model.bias, -30, 30)
+            logit = np.clip(model.mean(pull, grams) + model.bias, -30, 30)
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(pull)), pa.array(1 / (1 + np.exp(-logit)))], ["id", "score"])
 
 
@@ -93,7 +127,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     The average of a text's embeddings under the softmax is the average of its
     grams' pulls, so the model travels as one number a gram. A NULL or empty
-    text gets the score of the bias alone. Rows with NULL or repeated ids are
+    text scores like a plain one. Rows with NULL or repeated ids are
     scored like others; other columns are not read.
     """
     return docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(
