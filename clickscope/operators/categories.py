@@ -13,10 +13,10 @@ def rank_order():
     return [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
 
 
-def category_occurrences(actions: DataFrame) -> DataFrame:
+def category_occurrences(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per category occurrence: the clicked category of a row and
     every id of its order and payment lists (an id listed twice counts twice),
-    tagged with 0/1 kind flags. One ``explode`` over one scan."""
+    tagged with its kind and the row's columns in ``by``. One ``explode`` over one scan."""
     def tagged(ids, kind: int):
         return F.transform(
             F.coalesce(ids, F.array().cast("array<bigint>")),
@@ -28,16 +28,16 @@ def category_occurrences(actions: DataFrame) -> DataFrame:
         F.array(F.struct(F.col("click_category_id").alias("category_id"), F.lit(0).alias("kind"))),
     ).otherwise(F.array().cast("array<struct<category_id:bigint,kind:int>>"))
     occ = F.concat(click, tagged(F.col("order_category_ids"), 1), tagged(F.col("pay_category_ids"), 2))
-    return actions.select(F.explode(occ).alias("o")).select("o.category_id", "o.kind")
+    return actions.select(*by, F.explode(occ).alias("o")).select(*by, "o.category_id", "o.kind")
 
 
-def category_counts(actions: DataFrame) -> DataFrame:
-    """Per category: clicks, order-list and payment-list occurrences (0 when none).
+def category_counts(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per category (and value of the columns in ``by``): clicks, order-list and payment-list occurrences (0 when none).
 
     The per-kind counts are partial aggregates, so a popular category is
     folded in every map task before the shuffle.
     """
-    return category_occurrences(actions).groupBy("category_id").agg(
+    return category_occurrences(actions, by).groupBy(*by, "category_id").agg(
         F.count_if(F.col("kind") == 0).alias("click_count"),
         F.count_if(F.col("kind") == 1).alias("order_count"),
         F.count_if(F.col("kind") == 2).alias("pay_count"),
@@ -52,6 +52,19 @@ def top_categories(counts: DataFrame, k: int = 10) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*rank_order())).cast("int"))
 
 
+def segment_top_categories(actions: DataFrame, sessions: DataFrame, k: int = 10) -> DataFrame:
+    """The first ``k`` categories of every audience segment (age in tens, and sex).
+
+    A session belongs to its user's segment with all its rows. Only the
+    counts per segment and category are ranked, not the log.
+    """
+    segment = ("age_band", "sex")
+    members = sessions.select("session_id", (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band"), "sex")
+    counts = category_counts(actions.join(members, "session_id"), segment)
+    rank = F.row_number().over(Window.partitionBy(*segment).orderBy(*rank_order()))
+    return counts.withColumn("rank", rank.cast("int")).where(F.col("rank") <= int(k))
+
+
 def category_conversion(counts: DataFrame) -> DataFrame:
     """Click-to-order and order-to-payment rates, unrounded, NULL on a zero
     denominator."""

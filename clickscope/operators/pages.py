@@ -18,16 +18,17 @@ from clickscope.functions.parse import ntz_epoch_seconds
 ORDER_BUCKET_SECONDS = 60
 
 
-def flow_rows(actions: DataFrame) -> DataFrame:
+def flow_rows(actions: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows that take part in page flow: session, time and page known."""
     return actions.where(
         F.col("session_id").isNotNull() & F.col("action_time").isNotNull() & F.col("page_id").isNotNull()
-    ).select("session_id", "action_time", "page_id")
+    ).select(*by, "session_id", "action_time", "page_id")
 
 
-def transitions(rows: DataFrame, bucket_seconds: int = ORDER_BUCKET_SECONDS) -> DataFrame:
+def transitions(rows: DataFrame, bucket_seconds: int = ORDER_BUCKET_SECONDS, by: tuple[str, ...] = ()) -> DataFrame:
     """Every consecutive pair of rows within a session:
-    ``(from_page, from_time, to_page, to_time)``; repeated rows stay.
+    ``(from_page, from_time, to_page, to_time)``; repeated rows stay. The
+    columns in ``by`` cut sessions where they change and lead the result.
 
     One window pass over (session, bucket) gives the pairs inside a bucket
     and, on each bucket's last row, that bucket's first and last rows. Both
@@ -38,26 +39,26 @@ def transitions(rows: DataFrame, bucket_seconds: int = ORDER_BUCKET_SECONDS) ->
     bucketed = rows.withColumn(
         "_bucket", F.floor(ntz_epoch_seconds(F.col("action_time")) / bucket_seconds)
     )
-    inner = Window.partitionBy("session_id", "_bucket").orderBy("action_time", "page_id")
+    inner = Window.partitionBy(*by, "session_id", "_bucket").orderBy("action_time", "page_id")
     so_far = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_next = bucketed.select(
-        "session_id", "_bucket", "action_time", "page_id",
+        *by, "session_id", "_bucket", "action_time", "page_id",
         F.lead("page_id").over(inner).alias("_next_page"),
         F.lead("action_time").over(inner).alias("_next_time"),
         F.first("action_time").over(so_far).alias("_first_time"),
         F.first("page_id").over(so_far).alias("_first_page"),
     )
     within = with_next.where(F.col("_next_page").isNotNull()).select(
-        F.col("page_id").alias("from_page"), F.col("action_time").alias("from_time"),
+        *by, F.col("page_id").alias("from_page"), F.col("action_time").alias("from_time"),
         F.col("_next_page").alias("to_page"), F.col("_next_time").alias("to_time"),
     )
     edges = with_next.where(F.col("_next_page").isNull())
     across = edges.select(
-        F.col("page_id").alias("from_page"), F.col("action_time").alias("from_time"),
+        *by, F.col("page_id").alias("from_page"), F.col("action_time").alias("from_time"),
         F.lead(F.struct(F.col("_first_time").alias("action_time"), F.col("_first_page").alias("page_id")))
-        .over(Window.partitionBy("session_id").orderBy("_bucket")).alias("_to"),
+        .over(Window.partitionBy(*by, "session_id").orderBy("_bucket")).alias("_to"),
     ).where(F.col("_to").isNotNull()).select(
-        "from_page", "from_time",
+        *by, "from_page", "from_time",
         F.col("_to.page_id").alias("to_page"), F.col("_to.action_time").alias("to_time"),
     )
     return within.unionByName(across)
@@ -110,6 +111,27 @@ def page_conversion(actions: DataFrame, flow: list[int], task_id: int, spark=Non
     )
 
 
+def page_conversion_by_day(actions: DataFrame, flow: list[int], task_id: int) -> DataFrame:
+    """``page_conversion`` of every arrival day on its own: each day with page
+    views has a row per step of ``flow``. Sessions are cut between days."""
+    if len(flow) < 2:
+        raise ValueError("a page flow needs at least two pages")
+    rows = flow_rows(actions, by=("date",))
+    counts = transitions(rows, by=("date",)).groupBy("date", "from_page", "to_page").agg(
+        F.count(F.lit(1)).alias("pair_count"))
+    steps = F.array(*(
+        F.struct(F.lit(i).alias("step"), F.lit(int(a)).cast("bigint").alias("from_page"), F.lit(int(b)).cast("bigint").alias("to_page"))
+        for i, (a, b) in enumerate(zip(flow, flow[1:]), 1)))
+    days = rows.groupBy("date").agg(F.count_if(F.col("page_id") == int(flow[0])).alias("_views"))
+    joined = days.select("date", "_views", F.inline(steps)).join(counts, ["date", "from_page", "to_page"], "left").withColumn(
+        "pair_count", F.coalesce("pair_count", F.lit(0).cast("bigint")))
+    denominator = F.when(F.col("step") == 1, F.col("_views")).otherwise(
+        F.lag("pair_count").over(Window.partitionBy("date").orderBy("step")))
+    return joined.select(
+        F.lit(task_id).cast("bigint").alias("task_id"), "date", "step", "from_page", "to_page", "pair_count",
+        F.try_divide(F.col("pair_count").cast("double"), denominator).alias("rate"))
+
+
 def page_dwell_times(actions: DataFrame) -> DataFrame:
     """Per page: views, rows with a next row, total and mean seconds to it."""
     rows = flow_rows(actions)

@@ -51,6 +51,13 @@ def top_category_active_sessions(spark: SparkSession, tables_dir: str,
     return _tag(ranked.select("category_id", "session_id", "click_count", "rank"), task_id)
 
 
+def segment_top_categories(spark: SparkSession, tables_dir: str, start_date: str = WHOLE_LOG_START,
+                           end_date: str | None = None, k: int = 10) -> DataFrame:
+    """What each age band and sex clicks, orders and pays for most."""
+    return categories.segment_top_categories(typed_actions(spark, tables_dir, start_date, end_date),
+                                             range_sessions(spark, tables_dir, start_date, end_date), k)
+
+
 def category_conversion(spark: SparkSession, tables_dir: str, start_date: str = WHOLE_LOG_START,
                         end_date: str | None = None) -> DataFrame:
     counts = categories.category_counts(typed_actions(spark, tables_dir, start_date, end_date))
@@ -70,6 +77,13 @@ def page_conversion(spark: SparkSession, tables_dir: str, task_id: int = DEFAULT
     return pages.page_conversion(actions, list(params.target_page_flow or ()), task_id)
 
 
+def page_conversion_by_day(spark: SparkSession, tables_dir: str, task_id: int = DEFAULT_PAGE_TASK) -> DataFrame:
+    """A task's page flow followed over time: its one-step conversion rates per arrival day."""
+    params = task(spark, tables_dir, task_id)
+    actions = typed_actions(spark, tables_dir, params.start_text, params.end_text)
+    return pages.page_conversion_by_day(actions, list(params.target_page_flow or ()), task_id)
+
+
 def page_rank(spark: SparkSession, tables_dir: str, start_date: str = WHOLE_LOG_START,
               end_date: str | None = None) -> DataFrame:
     shared_dir(spark)

@@ -8,7 +8,7 @@ replaces exactly that task's rows.
 
 from __future__ import annotations
 
-import logging
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +30,16 @@ from clickscope.plans.common import (
     task_sessions,
     typed_actions,
 )
+from clickscope.runtime import shared_dir
 from clickscope.sources import tables
 from clickscope.sources.tasks import TaskError, decode_task_params
 
-log = logging.getLogger(__name__)
-
 STATS_TABLE = "session_aggr_stat"
 SAMPLE_TABLE = "session_random_extract"
 DETAIL_TABLE = "session_detail"
 CONVERSION_TABLE = "page_split_convert_rate"
 AREA_TOP_TABLE = "area_top3_product"
+SKIPPED_TABLE = "skipped_tasks"
 
 STATS_COLUMNS = ["task_id", "session_count", *ratio_columns()]
 SAMPLE_COLUMNS = ["task_id", "session_id", "start_time", "search_keywords", "click_category_ids"]
@@ -66,6 +66,7 @@ def _stable(df: DataFrame) -> DataFrame:
     """Cut the lineage of a result reused by several writes: a reliable
     checkpoint in the shared folder, so a lost executor does not force the
     whole roll-up to run again."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -233,12 +234,13 @@ def run_all_session_tasks(spark: SparkSession, tables_dir: str) -> AllTasksResul
     return AllTasksResult(stats=result, skipped=skipped)
 
 
-def all_session_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One statistics row per valid session task; skipped ids are logged."""
+def all_session_tasks(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """One statistics row per valid session task. The skipped tasks and why
+    they were skipped are written to the result table ``skipped_tasks``, in
+    which each run day's report replaces an earlier one of that day."""
     result = run_all_session_tasks(spark, tables_dir)
-    skipped = [r.task_id for r in result.skipped.select("task_id").collect()]
-    if skipped:
-        log.info("skipped tasks: %s", ", ".join(str(t) for t in sorted(skipped)))
+    today = dt.date.today().isoformat()
+    result_store(spark, store_root).replace(SKIPPED_TABLE, result.skipped.withColumn("run_day", F.lit(today)), "run_day", today)
     return result.stats
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickscope import schemas
 from clickscope.operators import ads
-from clickscope.runtime import fresh_dir
+from clickscope.runtime import fresh_dir, shared_dir
 from clickscope.sources import tables
 from clickscope.sources.results import ResultStore
 from clickscope.streaming.sources import stream_table
@@ -144,15 +144,17 @@ class AdRealtimeJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = ads.with_date(batch).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         self.store.replace(self.LOG, batch.select("batch_id", "date", *ads.CLICK_COLUMNS), "batch_id", int(batch_id))
-        days = sorted(r.date for r in batch.select("date").distinct().collect())
+        log = self._log()
+        # The partition just written holds the batch: reading it spares a second de-duplication.
+        days = sorted(r.date for r in log.where(F.col("batch_id") == int(batch_id)).select("date").distinct().collect())
         if not days:
             return
-        log = self._log()
         in_days = log.where(F.col("date").isin(days)).select(*ads.CLICK_COLUMNS)
         self.store.replace_many(ROLE_TABLES["user_clicks"], ads.user_clicks(in_days), "date", days)
         earlier = self.store.read(ROLE_TABLES["blacklist"], ["user_id", "batch_id"]).where(
             F.col("batch_id") < int(batch_id)).select("user_id")
         touched = self.user_clicks().where(F.col("date").isin(days))
+        shared_dir(self.spark)
         # Cut the lineage to the blacklist files before writing into the same table.
         new_users = ads.blacklist(touched, self.threshold).join(earlier, "user_id", "left_anti").checkpoint()
         self.store.replace(ROLE_TABLES["blacklist"],
@@ -248,8 +250,9 @@ DEFAULT_BACKFILL_DAY = "2026-06-10"
 def ad_click_daily_batch(spark: SparkSession, tables_dir: str, threshold: int = DEFAULT_THRESHOLD,
                          day: str = DEFAULT_BACKFILL_DAY, store_root: str | None = None) -> DataFrame:
     """Recompute one day's clean statistics from the whole stored feed (late
-    messages included) and replace that day in the ``ad_stat`` table."""
+    messages included) and replace that day in the ``ad_stat`` table of
+    ``store_root`` (by default the lasting result tables); other days stay."""
     stats = ads.ad_stats(_clean(spark, tables_dir, threshold)).where(F.col("date") == day)
-    store = ResultStore(spark, store_root or f"{fresh_dir(spark, 'ad-backfill')}")
+    store = ResultStore(spark, store_root or f"{shared_dir(spark)}/results")
     store.replace(ROLE_TABLES["stats"], stats, "date", day)
     return store.read_tag(ROLE_TABLES["stats"], STAT_COLUMNS, "date", day)
