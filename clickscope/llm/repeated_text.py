@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.llm.text import blocks, mix, piece_hashes, prefix_hashes
-from clickscope.runtime import fresh_dir
+from clickscope.runtime import fresh_dir, keyed_rows
 
 _GRAM_BITS = 40
 _NO_ID = -(1 << 63)
@@ -199,18 +199,22 @@ def remove_repeats(docs: DataFrame, params: RepeatParams = RepeatParams(), as_te
     """Remove every byte covered by a string of ``params.length`` bytes that also begins earlier.
 
     Earlier is a smaller id, or the same text at an earlier start; strings are
-    compared as they stand in the input and never cross texts. Returns
+    compared as they stand in the input and never cross texts. Every row is a
+    text of its own: rows with equal ids come one after the other, so the
+    first of equal rows keeps its text. Returns
     ``id_col``, the columns named in ``keep``, n_bytes, n_removed, n_spans (maximal removed runs),
     kept_sha256 and, with ``as_text``, kept: the remaining text, where a
     character of which only some bytes repeat goes whole (kept_sha256 is then
     that of ``kept``).
 
     A NULL text counts as empty and stays NULL. A NULL id comes before all
-    others. Rows that repeat an id count as one document: what is removed
-    from one is removed from all. Other columns are not read.
+    others. Other columns are not read.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text_col).alias("text"))
+    own_id = F.col(id_col).cast("long")
+    rows = keyed_rows(docs.select(F.coalesce(own_id, F.lit(_NO_ID)).alias("own_id"), F.struct(own_id.alias("_"), *keep).alias("others"),
+                                  F.col(text_col).alias("text")), "own_id", "text", "id")
+    texts = rows.select("id", "text")  # from here on, id is the row's key
 
     def scan(want: str, schema: str, several: np.ndarray | None = None) -> DataFrame:
         return texts.mapInArrow(partial(_scan, params=params, want=want, several=several), schema)
@@ -233,11 +237,9 @@ def remove_repeats(docs: DataFrame, params: RepeatParams = RepeatParams(), as_te
     ]
     repeated = found[0].union(found[1]).union(found[2]).union(found[3]).groupBy("id").agg(
         F.collect_list(F.struct("start", "end")).alias("stretches"))
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"),
-                       F.struct(F.lit(0).alias("_"), *keep).alias("others"), F.col(text_col).alias("text"))
     others = rows.schema["others"].dataType.simpleString()
     out = rows.join(repeated, "id", "left").select("id", "others", "text", "stretches").mapInArrow(
         partial(_cut, as_text=as_text),
         f"id long, others {others}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
-    return out.select(F.nullif("id", F.lit(_NO_ID)).alias(id_col), *(F.col("others")[name].alias(name) for name in keep),
+    return out.select(F.col("others")["_"].alias(id_col), *(F.col("others")[name].alias(name) for name in keep),
                       "n_bytes", "n_removed", "n_spans", "kept_sha256", *(["kept"] if as_text else []))

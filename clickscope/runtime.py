@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings that matter for this workload at any scale: adaptive execution
 # re-plans joins from runtime sizes, coalesces small shuffle partitions and
@@ -98,6 +99,24 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def keyed_rows(rows: DataFrame, id_col: str, text_col: str, key: str) -> DataFrame:
+    """``rows`` with a column ``key`` that tells all rows apart and sorts as their ids do, NULL last.
+
+    That is the id itself where every row has its own. Where ids repeat or are
+    NULL, the rows are sorted and written once to the shared folder with a
+    number each: numbers made anew in each run of a plan can differ when a
+    task is repeated, stored ones cannot. The text spreads rows with one id
+    over the sorting tasks.
+    """
+    ids = rows.groupBy(F.col(id_col).alias("id")).agg(F.count("*").alias("n"))
+    if ids.where("n > 1 OR id IS NULL").isEmpty():
+        return rows.withColumn(key, F.col(id_col))
+    path = fresh_dir(rows.sparkSession, "numbered-rows")
+    numbered = rows.sort(F.asc_nulls_last(id_col), F.xxhash64(text_col)).withColumn(key, F.monotonically_increasing_id())
+    numbered.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a stored table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -104,6 +104,19 @@ def test_repeats_equal_brute_force(spark, rows, length):
     assert sum(r.n_removed for r in found.values()) > 0
 
 
+def test_rows_with_repeated_or_no_ids_are_cut_one_by_one(spark):
+    whole, passage = " ".join(f"w{k}" for k in range(60)), " ".join(f"p{k}" for k in range(50))
+    own = [" ".join(f"{name}{k}" for k in range(70)) for name in "abc"]
+    made = [(5, whole), (5, whole), (7, own[0]), (7, own[1] + passage), (None, passage + own[2]), (None, "z" * 30 + whole[::-1]), (None, whole[::-1])]
+    table = spark.createDataFrame([(k, t, str(n), None, None) for n, (k, t) in enumerate(made)], "doc_id long, text string, source string, id string, kept string")
+    for parts in (1, 4):
+        found = {int(r.source): r.kept for r in remove_repeats(table.repartition(parts), keep=("source",)).collect()}
+        assert len(found) == len(made)
+        assert sorted([found[0], found[1]]) == ["", whole]
+        assert (found[2], found[3], found[4]) == (own[0], own[1], made[4][1])
+        assert (found[5], found[6]) in (("z" * 30, whole[::-1]), (made[5][1], ""))
+
+
 def test_cut_texts_stay_whole_characters(spark):
     table = spark.createDataFrame([(1, "é" * 30 + "x", None, "i", "k"), (2, "è" + "é" * 30, None, "i", "k"), (3, None, None, "i", "k")], SCHEMA)
     found = {r.doc_id: r for r in remove_repeats(table, RepeatParams(21, 7), keep=("id",)).collect()}
