@@ -17,8 +17,15 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language known from the others, or hold no letters."""
-    languages = identify_languages(docs, train_languages(docs.select(F.col("doc_id").alias("id"), "text", "lang")))
+    """Drop documents that are in no language known from the others, or hold no letters.
+
+    Where no document names its language, none is known to judge by, and only
+    documents without letters go.
+    """
+    model = train_languages(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    languages = identify_languages(docs, model)
     unknown = (F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE)
     return docs.join(languages.where(unknown).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
