@@ -87,17 +87,20 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, evidence:
             else:
                 best, score = np.zeros(len(letters), int), np.zeros(len(letters))
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).slice(first, len(letters)), pa.array(names[np.where(letters, best, len(names) - 1)], pa.string()),
-                pa.array(np.where(letters, score, 0.0))], ["id", "lang_pred", "score"])
+                *(batch.column(k).slice(first, len(letters)) for k in (0, 2)), pa.array(names[np.where(letters, best, len(names) - 1)], pa.string()),
+                pa.array(np.where(letters, score, 0.0))], ["id", "others", "lang_pred", "score"])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, evidence: float = 60.0, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
-    """Predict every whole text's language: ``id_col``, lang_pred and score (0 to 1, the language's posterior).
+                       text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Predict every whole text's language: ``id_col``, the columns named in ``keep``, lang_pred and score (0 to 1, the language's posterior).
 
     A text that is NULL, empty or without any letter is ``und`` with score 0.
     Rows with NULL or repeated ids are judged like others; other columns are
     not read.
     """
-    return docs.select(F.col(id_col).cast("long").alias("id"), text_col).mapInArrow(
-        partial(_predict, model=model, evidence=evidence), "id long, lang_pred string, score double").withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_col, F.struct(F.lit(0).alias("_"), *keep).alias("others"))
+    others = rows.schema["others"].dataType.simpleString()
+    return rows.mapInArrow(
+        partial(_predict, model=model, evidence=evidence), f"id long, others {others}, lang_pred string, score double").select(
+        F.col("id").alias(id_col), *(F.col("others")[name].alias(name) for name in keep), "lang_pred", "score")

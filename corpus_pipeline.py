@@ -10,7 +10,7 @@ from clickscope.llm.mixing import mix_sources
 from clickscope.llm.near_dup import near_duplicates
 from clickscope.llm.packing import pack_documents
 from clickscope.llm.repeated_text import remove_repeats
-from clickscope.runtime import fresh_dir, table_path
+from clickscope.runtime import fresh_dir, keyed_rows, table_path
 
 # A text is left out if no language is this likely.
 LEAST_LANGUAGE_SCORE = 0.5
@@ -25,15 +25,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train_languages(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    languages = identify_languages(docs, model)
-    unknown = (F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE)
-    return docs.join(languages.where(unknown).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    languages = identify_languages(docs, model, keep=tuple(c for c in docs.columns if c != "doc_id"))
+    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    return languages.where(known).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, the one with the smallest id, of each group of near duplicates.
+
+    Rows with the same id, or none, are documents of their own; one without an
+    id stays only if its whole group has none.
+    """
+    rows = keyed_rows(docs, "doc_id", "text", "row_key")
+    copies = near_duplicates(rows, id_col="row_key").where("NOT kept").select("row_key")
+    return rows.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
