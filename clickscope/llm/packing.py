@@ -12,11 +12,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.llm.tokens import encoder, tokenizer_json
+from clickscope.llm.tokens import TextEncoder, tokenizer_json
 
 TIERS = (1024, 512, 256, 128)
 STEP_TOKENS = 1 << 18  # tokens of a step group
-BATCH_TEXTS = 2000
 
 _PIECE = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "sequence_tokens long, step_id long, ids binary")
@@ -96,14 +95,12 @@ def _at_powers(pieces: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, i
 
 
 def _packed(batches: Iterator[pa.RecordBatch], definition: str, tiers: tuple[int, ...], step_tokens: int) -> Iterator[pa.RecordBatch]:
-    text_encoder = encoder(definition)
+    encoder = TextEncoder(definition)
     # Numbers are unique over tasks and the same when a task runs again.
     number = step = TaskContext.get().partitionId() << 33
     filled: dict[int, tuple[int, int]] = {}  # by sequence length: current step and its tokens
     for whole in batches:
-        for first in range(0, len(whole), BATCH_TEXTS):
-            batch = whole.slice(first, BATCH_TEXTS)
-            ids, bounds = text_encoder.encode(batch.column(1).to_pylist())
+        for first, ids, bounds in encoder.encode(whole.column(1)):
             packer, rows, pieces = TierPacker(tiers), [], []
             sequences = (s for doc, n in enumerate(np.diff(bounds).tolist()) for s in packer.add(doc, n))
             for sequence in _chain(sequences, packer):
@@ -121,7 +118,7 @@ def _packed(batches: Iterator[pa.RecordBatch], definition: str, tiers: tuple[int
                 number += 1
             doc, start, length, sequence_id, offset, size, step_id = np.array(rows, np.int64).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(doc)), *map(pa.array, (start, length, np.diff(bounds)[doc], sequence_id, offset, size, step_id)),
+                [whole.column(0).take(pa.array(first + doc)), *map(pa.array, (start, length, np.diff(bounds)[doc], sequence_id, offset, size, step_id)),
                  pa.array(pieces, pa.binary())],
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "sequence_tokens", "step_id", "ids"])
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from clickscope.llm.alignment import align_tokenizers
+from clickscope.llm.filter_audit import audit_filters
 from clickscope.llm.language_id import identify_languages, train_languages
 from clickscope.llm.mixing import mix_sources
 from clickscope.llm.near_dup import NearDupParams, near_duplicates
@@ -14,7 +17,12 @@ from clickscope.llm.repeated_text import remove_repeats
 from clickscope.llm.token_files import read_token_files, write_token_files
 from clickscope.llm.top_k import top_inner_products
 from clickscope.llm.toxicity import score_toxicity, train_toxicity
+from clickscope.llm.web_archive import read_archive, write_archive
 from clickscope.runtime import fresh_dir, table_path
+from clickscope.streaming.sources import stream_table
+
+AUDIT_BATCHES = 4
+TEXTS_PER_STATE = 2000
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -87,3 +95,25 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that begin earlier in the corpus."""
     return remove_repeats(_table(spark, tables_dir, "documents"), as_text=False)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove at each place of all their orders, with the documents arriving in a few batches of files."""
+    stored = _table(spark, tables_dir, "documents")
+    files = len(stored.inputFiles())
+    docs = stream_table(spark, tables_dir, "documents", StructType.fromDDL("doc_id long, text string, source string"),
+                        max(1, -(-files // AUDIT_BATCHES)))
+    return audit_filters(docs, _table(spark, tables_dir, "labels"), states=max(24, stored.count() // TEXTS_PER_STATE))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut each document, and how common its pairings of their tokens are in the corpus."""
+    return align_tokenizers(_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all pages as WARC files, reads them back and lists each page's record."""
+    path = fresh_dir(spark, "web-archive")
+    write_archive(_table(spark, tables_dir, "pages"), path)
+    return read_archive(spark, path, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

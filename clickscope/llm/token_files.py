@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.llm.id_codec import decode_ids, encode_ids
-from clickscope.llm.tokens import encoder, tokenizer_json
+from clickscope.llm.tokens import TextEncoder, tokenizer_json
 
 BLOCK_IDS = 1 << 21
-_TEXTS = 500
 _FILE = "shard long, block long, n_ids long, doc_ids array<long>, doc_lengths array<long>, payload binary"
 
 
@@ -30,12 +29,11 @@ def _encoded(batches: Iterator[pa.RecordBatch], definition: str, block_ids: int)
                 ("shard", pa.int64()), ("block", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                 ("doc_lengths", pa.list_(pa.int64())), ("payload", pa.binary())]))
 
+    encoder = TextEncoder(definition)
     for batch in batches:
-        for first in range(0, len(batch), _TEXTS):
-            texts = batch.slice(first, _TEXTS)
-            ids, bounds = encoder(definition).encode(texts.column(1).to_pylist())
+        for first, ids, bounds in encoder.encode(batch.column(1)):
             parts.append(ids)
-            docs += texts.column(0).to_pylist()
+            docs += batch.column(0).slice(first, len(bounds) - 1).to_pylist()
             lengths += np.diff(bounds).tolist()
             if sum(map(len, parts)) >= block_ids:
                 yield flush()
