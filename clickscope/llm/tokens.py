@@ -23,8 +23,8 @@ from clickscope.llm.text import blocks
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
-BLOCK_BYTES = 1 << 22
-KEPT_UNITS = 300_000  # about 60 MB with their ids
+BLOCK_BYTES = 1 << 21
+KEPT_UNITS = 200_000  # about 40 MB with their ids
 _JOINED = 64  # units encoded in one call; a call costs as much as a few words
 
 
