@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clickscope.llm.tokens import Units, Vocabulary, byte_level, encode_units, piece_model, pieces, ragged, tokenizer_json
 from clickscope.runtime import fresh_dir
 
+COMMON_PAIRS = 1 << 16
 MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 _ALIGNED = "text_key string, copies long, " + ", ".join(f"{m} long" for m in MEASURES) + (
     ", groups_sha256 string, pairs array<long>, times array<long>")
@@ -150,19 +151,23 @@ def align_tokenizers(docs: DataFrame, tokenizer: str | None = None, piece_file:
     folder = fresh_dir(spark, "aligned-texts")
     definition, model = tokenizer_json(tokenizer), piece_model(piece_file)
     rows.groupBy("text").agg(F.count("*").alias("copies")).select(key, "copies", "text").mapInArrow(
-        partial(_aligned, definition=definition, model=model), _ALIGNED).write.option("compression", "zstd").parquet(f"{folder}/texts")
-    texts = spark.read.schema(_ALIGNED).parquet(f"{folder}/texts")
+        partial(_aligned, definition=definition, model=model), _ALIGNED).withColumn("text_id", F.monotonically_increasing_id()).write.option(
+        "compression", "zstd").parquet(f"{folder}/texts")
+    texts = spark.read.schema(f"{_ALIGNED}, text_id long").parquet(f"{folder}/texts")
 
     counts = texts.select("copies", F.explode("pairs").alias("pair")).groupBy("pair").agg(F.sum("copies").alias("held"))
     # An id of A has at most as many partners as B has ids.
     of_a = Window.partitionBy(F.expr(f"pair div {len(pieces(model).size)}"))
     counts.select("pair", "held", (F.col("held") == F.max("held").over(of_a)).cast("long").alias("best")).write.parquet(f"{folder}/pairs")
-    # Its stored size tells the planner whether to send the counts to every task or to shuffle.
     counts = spark.read.schema("pair long, held long, best long").parquet(f"{folder}/pairs")
-    links = texts.select("text_key", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("times").alias("times"))))
-    common = links.join(counts, "pair").groupBy("text_key").agg(
-        F.sum(F.col("times") * F.col("best")).alias("n_best"), F.sum(F.col("times") * F.col("held")).alias("count_sum"))
-    measured = texts.drop("pairs", "times", "copies").join(common, "text_key", "left")
+    # The commonest pairs, a fixed number, go to every task and settle nearly all links; only the others are shuffled.
+    common = F.broadcast(counts.orderBy(F.desc("held"), "pair").limit(COMMON_PAIRS))
+    links = texts.select("text_id", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("times").alias("times"))))
+    measures = F.sum(F.col("times") * F.col("best")).alias("n_best"), F.sum(F.col("times") * F.col("held")).alias("count_sum")
+    settled = links.join(common, "pair").groupBy("text_id").agg(*measures)
+    others = links.join(common.select("pair"), "pair", "left_anti").join(counts, "pair").groupBy("text_id").agg(*measures)
+    sums = settled.union(others).groupBy("text_id").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    measured = texts.drop("pairs", "times", "copies").join(sums, "text_id", "left")
     return rows.select("id", key).join(measured, "text_key").select(
         F.col("id").alias(id_col), *MEASURES, F.coalesce("n_best", F.lit(0)).alias("n_best"),
         F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
