@@ -51,9 +51,9 @@ def fit_neighbours(bags: LabelledBags, slots: int, axes: int = 48) -> QualityMod
     return QualityModel(rarity, basis, _unit(rows @ basis), bags.labels, votes.astype(np.float32), float(bags.shares[1]) if n else 0.5)
 
 
-def train_quality(rows: DataFrame, per_label: int = 2000, max_bytes: int = 20_000) -> QualityModel:
-    """Learn from ``rows`` (id, text, label), of which at most about ``per_label`` of each label are used."""
-    return fit_neighbours(labelled_bags(rows, GRAMS, per_label, max_bytes), 1 << GRAMS.bits)
+def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 2000, max_bytes: int = 20_000) -> QualityModel:
+    """Learn from ``docs`` (id, text) with ``labels`` (id, label), of which at most about ``per_label`` of each label are used."""
+    return fit_neighbours(labelled_bags(docs, labels, GRAMS, per_label, max_bytes), 1 << GRAMS.bits)
 
 
 def _vote(rows: np.ndarray, model: QualityModel, neighbours: int) -> np.ndarray:

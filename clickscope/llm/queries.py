@@ -34,10 +34,10 @@ def _fold(folds: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
 
 
-def _labelled(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    """Rows (doc_id, text, label) of the documents that have a label."""
-    labels = _table(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label"))
-    return _table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _labelled(spark: SparkSession, tables_dir: str, label: str, learn: Column) -> tuple[DataFrame, DataFrame]:
+    """Texts (id, text) and labels (id, label) to learn from."""
+    labels = _table(spark, tables_dir, "labels").where(learn).select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
+    return _table(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text"), labels
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,16 +62,16 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learned from the labelled ones outside fold 0 of 5."""
     held_out = _fold(5) == 0
-    labelled = _labelled(spark, tables_dir, "toxic").where(~held_out).withColumnRenamed("doc_id", "id")
-    scores = score_toxicity(_table(spark, tables_dir, "documents"), train_toxicity(labelled))
+    model = train_toxicity(*_labelled(spark, tables_dir, "toxic", ~held_out))
+    scores = score_toxicity(_table(spark, tables_dir, "documents"), model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of each document, learned from the labelled ones outside fold 2 of 4."""
     held_out = _fold(4) == 2
-    labelled = _labelled(spark, tables_dir, "quality").where(~held_out).withColumnRenamed("doc_id", "id")
-    scores = score_quality(_table(spark, tables_dir, "documents"), train_quality(labelled))
+    model = train_quality(*_labelled(spark, tables_dir, "quality", ~held_out))
+    scores = score_quality(_table(spark, tables_dir, "documents"), model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

@@ -42,13 +42,14 @@ class LabelledBags:
         return LabelledBags(self.labels[at], self.shares, [self.slots[i] for i in at], [self.counts[i] for i in at])
 
 
-def _bags(batches: Iterator[pa.RecordBatch], grams: Grams) -> Iterator[pa.RecordBatch]:
+def _bags(batches: Iterator[pa.RecordBatch], grams: Grams, max_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, offsets in blocks(batch.column(1)):
             found = grams.slots(data, offsets)
             slots, counts = [], []
             for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-                own, count = np.unique(np.concatenate([s[a:b] for s in found]), return_counts=True)
+                step = 1 + (b - a) // max_bytes  # a long text gives grams from all of it, but no more than others
+                own, count = np.unique(np.concatenate([s[a:b:step] for s in found]), return_counts=True)
                 slots.append(own[own < 1 << grams.bits])
                 counts.append(count[:len(slots[-1])].astype(np.int32))
             rows = batch.slice(first, len(slots))
@@ -56,21 +57,23 @@ def _bags(batches: Iterator[pa.RecordBatch], grams: Grams) -> Iterator[pa.Record
                                               pa.array(counts, pa.list_(pa.int32()))], ["id", "label", "slots", "counts"])
 
 
-def labelled_bags(rows: DataFrame, grams: Grams, per_label: int, max_bytes: int) -> LabelledBags:
-    """Sample about ``per_label`` texts of each label from ``rows`` (id, text, label).
+def labelled_bags(docs: DataFrame, labels: DataFrame, grams: Grams, per_label: int, max_bytes: int) -> LabelledBags:
+    """Sample about ``per_label`` texts of each label from ``docs`` (id, text) by ``labels`` (id, label).
 
-    Texts over ``max_bytes`` are not learned from, so the sample fits the
-    driver at any table size. Rows are chosen by a hash of their id, and rows
-    without a text or a label of 0 or 1 are passed over.
+    The sample is drawn among the labels alone, by a hash of their id, so only
+    its own texts are read out of the corpus. Of a text longer than
+    ``max_bytes``, every second (third, ...) gram counts, so the driver holds a
+    bounded number of grams. Rows without a text or a label of 0 or 1 are
+    passed over.
     """
-    rows = rows.where("text IS NOT NULL AND label IN (0, 1)").select("id", "text", F.col("label").cast("int").alias("label"))
-    totals = dict(rows.groupBy("label").count().collect())
+    labels = labels.where("id IS NOT NULL AND label IN (0, 1)").select("id", F.col("label").cast("int").alias("label"))
+    totals = dict(labels.groupBy("label").count().collect())
     total = np.array([totals.get(k, 0) for k in (0, 1)], float)
     rate = [min(1.0, per_label / max(n, 1)) for n in total]
     place = F.pmod(F.xxhash64(F.col("id"), F.lit("sample")), F.lit(1 << 20))
-    chosen = rows.where(F.octet_length("text") <= max_bytes).where(
-        place < F.when(F.col("label") == 1, rate[1]).otherwise(rate[0]) * (1 << 20))
-    found = chosen.mapInArrow(partial(_bags, grams=grams), "id long, label int, slots array<int>, counts array<int>").toArrow()
+    chosen = F.broadcast(labels.where(place < F.when(F.col("label") == 1, rate[1]).otherwise(rate[0]) * (1 << 20)))
+    found = docs.where("text IS NOT NULL").select("id", "text").join(chosen, "id").mapInArrow(
+        partial(_bags, grams=grams, max_bytes=max_bytes), "id long, label int, slots array<int>, counts array<int>").toArrow()
     found = found.sort_by("id")
     return LabelledBags(found["label"].to_numpy(), total / max(total.sum(), 1),
                         [s.values.to_numpy() for s in found["slots"]], [c.values.to_numpy() for c in found["counts"]])

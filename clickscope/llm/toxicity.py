@@ -102,12 +102,12 @@ def _centred(model: ToxicityModel, bags: LabelledBags) -> ToxicityModel:
     return replace(model, bias=-float(cuts[quality >= 0.98 * quality.max()].mean()))
 
 
-def train_toxicity(rows: DataFrame, per_label: int = 2500, max_bytes: int = 20_000) -> ToxicityModel:
-    """Learn from ``rows`` (id, text, label), of which at most about ``per_label`` of each label are used.
+def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2500, max_bytes: int = 20_000) -> ToxicityModel:
+    """Learn from ``docs`` (id, text) with ``labels`` (id, label), of which at most about ``per_label`` of each label are used.
 
     Every fifth of them is kept out of the training and sets the bias.
     """
-    bags = labelled_bags(rows, GRAMS, per_label, max_bytes)
+    bags = labelled_bags(docs, labels, GRAMS, per_label, max_bytes)
     kept_out = np.arange(len(bags.labels)) % 5 == 4
     return _centred(fit_embeddings(bags.where(~kept_out), 1 << GRAMS.bits), bags.where(kept_out))
 

@@ -23,7 +23,7 @@ from clickscope.llm.toxicity import score_toxicity, train_toxicity
 from clickscope.runtime import fresh_dir
 
 SCHEMA = "doc_id long, text string, source string, id string, kept string"
-ODD = [None, "", " \t\n", "one", "One", "é ü", "a  b \n\n c", "x" * 3000, "word " * 900]
+ODD = [None, "", " \t\n", "one", "One", "é ü", "a  b \n\n c", "x" * 3000, "word " * 900, "an <|endoftext|> spelt out<|endoftext|>"]
 
 
 def _texts(seed: int, n: int, vocabulary: int = 400) -> list[str]:
@@ -135,7 +135,6 @@ def test_id_codec_round_trip(n):
 
 def _want_ids(text):
     tokenizer = Tokenizer.from_str(tokenizer_json())
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
@@ -174,7 +173,7 @@ def test_mix_meets_targets_and_repeats_itself(docs):
     once, again = (mix_sources(docs).toPandas().sort_values(["doc_id", "taken"]) for _ in range(2))
     assert once.equals(again) or (once.taken.to_numpy() == again.taken.to_numpy()).all()
     assert (once.taken <= 3 * once["size"]).all()
-    for target, own in once.groupby("target"):
+    for (target, _), own in once.groupby(["target", "source_size"]):
         assert abs(own.taken.sum() - target) <= 3
 
 
@@ -205,10 +204,10 @@ def test_classifiers_learn_and_take_odd_texts(spark):
     train, test = (spark.createDataFrame(part, "id long, text string, label int") for part in (made[:300], made[300:]))
     odd = spark.createDataFrame([(1000 + k, t, None) for k, t in enumerate(ODD)], "id long, text string, label int")
     for fit, score in ((train_toxicity, score_toxicity), (train_quality, score_quality)):
-        found = dict(score(test.union(odd), fit(train), id_col="id").collect())
+        found = dict(score(test.union(odd), fit(train, train), id_col="id").collect())
         assert np.mean([(found[k] >= 0.5) == label for k, _, label in made[300:]]) > 0.95
         assert all(0 <= s <= 1 for s in found.values())
-        assert len(score(test, fit(train.limit(0)), id_col="id").collect()) == 100
+        assert len(score(test, fit(train, train.limit(0)), id_col="id").collect()) == 100
     named = train.select("id", "text", F.when(F.col("label") == 1, "yy").otherwise("xx").alias("lang"))
     found = {r.id: r for r in identify_languages(test.union(odd), train_languages(named), id_col="id").collect()}
     assert np.mean([found[k].lang_pred == ("xx", "yy")[label] for k, _, label in made[300:]]) > 0.95
