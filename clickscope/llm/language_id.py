@@ -70,25 +70,26 @@ def train_languages(rows: DataFrame, per_language: int = 20_000) -> LanguageMode
     return LanguageModel(languages, np.append(grams, np.zeros((len(languages), 1)), 1).T.astype(np.float32).copy(), prior)
 
 
-def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, evidence: float) -> Iterator[pa.RecordBatch]:
-    names = np.array([*model.languages, UNKNOWN], object)
-    for batch in batches:
-        for first, data, offsets in blocks(batch.column(1)):
-            letters = text_sums(_IS_LETTER[data], offsets) > 0
-            for k in np.flatnonzero(~letters):  # rare: the letters may be beyond A to Z
-                letters[k] = any(map(str.isalpha, data[offsets[k]:offsets[k + 1]].tobytes().decode("utf-8", "replace")))
-            if model.languages:
-                total = sum(text_sums(model.grams[slots], offsets) for slots in GRAMS.slots(data, offsets))
-                grams = sum(np.maximum(np.diff(offsets) - size + 1, 0) for size in GRAMS.sizes)
-                # Neighbouring grams repeat each other's evidence, so a long text counts as ``evidence`` free ones.
-                logit = total * np.minimum(1, evidence / np.maximum(grams, 1))[:, None] + model.prior
-                chance = np.exp(logit - logit.max(1, keepdims=True))
-                best, score = logit.argmax(1), chance.max(1) / chance.sum(1)
-            else:
-                best, score = np.zeros(len(letters), int), np.zeros(len(letters))
-            yield pa.RecordBatch.from_arrays([
-                *(batch.column(k).slice(first, len(letters)) for k in (0, 2)), pa.array(names[np.where(letters, best, len(names) - 1)], pa.string()),
-                pa.array(np.where(letters, score, 0.0))], ["id", "others", "lang_pred", "score"])
+def _predict(texts: pa.Array, model: LanguageModel, evidence: float) -> pa.Array:
+    names, found, scores = np.array([*model.languages, UNKNOWN], object), [], []
+    for _, data, offsets in blocks(texts):
+        letters = text_sums(_IS_LETTER[data], offsets) > 0
+        for k in np.flatnonzero(~letters):  # rare: the letters may be beyond A to Z
+            letters[k] = any(map(str.isalpha, data[offsets[k]:offsets[k + 1]].tobytes().decode("utf-8", "replace")))
+        if model.languages:
+            total = sum(text_sums(model.grams[slots], offsets) for slots in GRAMS.slots(data, offsets))
+            grams = sum(np.maximum(np.diff(offsets) - size + 1, 0) for size in GRAMS.sizes)
+            # Neighbouring grams repeat each other's evidence, so a long text counts as ``evidence`` free ones.
+            logit = total * np.minimum(1, evidence / np.maximum(grams, 1))[:, None] + model.prior
+            chance = np.exp(logit - logit.max(1, keepdims=True))
+            best, score = logit.argmax(1), chance.max(1) / chance.sum(1)
+        else:
+            best, score = np.zeros(len(letters), int), np.zeros(len(letters))
+        found.append(np.where(letters, best, len(names) - 1))
+        scores.append(np.where(letters, score, 0.0))
+    none = np.empty(0, int)
+    return pa.StructArray.from_arrays([pa.array(names[np.concatenate([none, *found])], pa.string()), pa.array(np.concatenate([none, *scores]), pa.float64())],
+                                      ["lang_pred", "score"])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, evidence: float = 60.0, id_col: str = "doc_id",
@@ -97,10 +98,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, evidence: float =
 
     A text that is NULL, empty or without any letter is ``und`` with score 0.
     Rows with NULL or repeated ids are judged like others; other columns are
-    not read.
+    not read. Only the text travels to Python.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text_col, F.struct(F.lit(0).alias("_"), *keep).alias("others"))
-    others = rows.schema["others"].dataType.simpleString()
-    return rows.mapInArrow(
-        partial(_predict, model=model, evidence=evidence), f"id long, others {others}, lang_pred string, score double").select(
-        F.col("id").alias(id_col), *(F.col("others")[name].alias(name) for name in keep), "lang_pred", "score")
+    def predict(texts: pa.Array) -> pa.Array:
+        return _predict(texts, model, evidence)
+
+    # Not declared deterministic, so that a filter on the result doesn't run it twice.
+    judged = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()(F.col(text_col))
+    rows = docs.select(F.col(id_col).cast("long").alias(id_col), *keep, judged.alias("_judged"))
+    return rows.select(id_col, *keep, "_judged.lang_pred", "_judged.score")
