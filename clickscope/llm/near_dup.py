@@ -76,11 +76,12 @@ def _sketches(batches: Iterator[pa.RecordBatch], params: NearDupParams) -> Itera
             for row in range(params.band_rows):
                 band = mix(band * np.uint64(31) + signature[:, row::params.band_rows])
             band = mix(band + np.arange(params.bands, dtype=np.uint64))
+            # Of each minimum the low byte is kept: the high ones are nearly all 0 in long texts.
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(first, len(sets)),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(prints[:, 0].view(np.int64)), pa.array(prints[:, 1].view(np.int64)),
-                pa.array([row.tobytes() for row in (signature >> np.uint32(24)).astype(np.uint8)], pa.binary()),
+                pa.array([row.tobytes() for row in signature.astype(np.uint8)], pa.binary()),
                 pa.ListArray.from_arrays(np.arange(0, band.size + 1, params.bands, dtype=np.int32), band.view(np.int64).ravel()),
             ], ["id", "n_shingles", "print_low", "print_high", "signature", "bands"])
 
