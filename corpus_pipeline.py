@@ -49,10 +49,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources reach their target shares of words."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies"))
-    chosen = docs.join(copies.where("mixed_copies > 0"), docs["doc_id"].eqNullSafe(F.col("mixed_id")))
-    return chosen.withColumn("mixed_copy", F.explode(F.sequence(F.lit(1), "mixed_copies"))).select(docs.columns)
+    """Repeat or drop documents so that sources reach their target shares of words.
+
+    Rows that share an id, or have none, are chosen one by one.
+    """
+    rows = keyed_rows(docs, "doc_id", "text", "row_key")
+    copies = mix_sources(rows, id_col="row_key").select("row_key", "copies").where("copies > 0")
+    return rows.join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
