@@ -39,8 +39,11 @@ def json_object(text: Column, schema: str) -> Column:
     """One whole JSON object as ``schema``; NULL for single quotes, for text
     after the object and for anything else that is not one. The object is read
     as the only element of an array, because the parser stops at its end."""
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    strict = {"allowSingleQuotes": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", strict)
+    # A text that closes the array itself must fail too: it cannot also close an object around it.
+    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"struct<v:{schema}>", strict)["v"]
+    return F.when((F.size(parsed) == 1) & inside.isNotNull(), F.get(parsed, F.lit(0)))
 
 
 def parse_date(text: Column) -> Column:

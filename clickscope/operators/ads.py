@@ -107,6 +107,23 @@ def blacklist(user_counts: DataFrame, threshold: int) -> DataFrame:
     return user_counts.where(F.col("click_count") >= int(threshold)).select("user_id").distinct()
 
 
+def blacklist_history(clicks: DataFrame, threshold: int) -> DataFrame:
+    """For each blacklisted user, the day, ad and moment of first crossing ``threshold``, with that day's clicks.
+
+    Only clicks of pairs that do cross are ranked, and the constant rank bound
+    lets each task drop later clicks before the shuffle.
+    """
+    crossing = user_clicks(clicks).where(F.col("click_count") >= int(threshold))
+    if int(threshold) < 1:
+        raise ValueError("the blacklist threshold must be at least 1")
+    order = Window.partitionBy("date", "user_id", "ad_id").orderBy("ts")
+    crossed = with_date(clicks).join(crossing, ["date", "user_id", "ad_id"]).select(
+        "date", "user_id", "ad_id", "click_count", "ts", F.row_number().over(order).alias("_rank")
+    ).where(F.col("_rank") <= int(threshold)).where(F.col("_rank") == int(threshold))
+    first = crossed.groupBy("user_id").agg(F.min(F.struct("ts", "ad_id", "date", "click_count")).alias("_first"))
+    return first.select("user_id", "_first.date", "_first.ad_id", "_first.click_count", F.col("_first.ts").alias("crossed_at"))
+
+
 def clean_clicks(clicks: DataFrame, listed: DataFrame) -> DataFrame:
     """Clicks of users not on the blacklist (a left anti join on user_id)."""
     return clicks.join(listed.select("user_id"), "user_id", "left_anti").select(*CLICK_COLUMNS)
@@ -199,3 +216,12 @@ WITH p AS (SELECT date, province, ad_id, CAST(sum(click_count) AS BIGINT) AS cli
 r AS (SELECT *, row_number() OVER (PARTITION BY date, province ORDER BY click_count DESC, ad_id) AS rn FROM p)
 SELECT date, province, ad_id, click_count FROM r WHERE rn <= 3
 """
+
+# DuckDB SQL for the first crossing of {threshold} by each listed user; {clicks} is the distinct clicks SQL.
+AD_BLACKLIST_HISTORY_SQL = """
+WITH c AS (SELECT *, strftime(ts, '%Y-%m-%d') AS date FROM ({clicks})),
+r AS (SELECT *, row_number() OVER (PARTITION BY date, user_id, ad_id ORDER BY ts) AS rn,
+             count(*) OVER (PARTITION BY date, user_id, ad_id) AS click_count FROM c),
+f AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, ad_id) AS first FROM r WHERE rn = {threshold})
+SELECT user_id, date, ad_id, click_count, ts AS crossed_at FROM f WHERE first = 1
+"""

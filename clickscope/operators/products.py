@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clickscope.functions.parse import json_object
 
 
-def area_product_clicks(actions: DataFrame, cities: DataFrame) -> DataFrame:
-    """Clicks per area and product, with the cities they came from.
+def area_product_clicks(actions: DataFrame, cities: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """Clicks per area and product, with the cities they came from, apart for each value of the action columns ``per``.
 
     The city table is a dimension joined by plain equi-joins: the planner
     broadcasts it when its measured size is under the broadcast threshold
@@ -19,10 +19,10 @@ def area_product_clicks(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """
     city_dim = cities.select("city_id", "city_name", "area", "area_level")
     clicks = actions.where(F.col("click_product_id").isNotNull()).select(
-        "city_id", F.col("click_product_id").alias("product_id")
+        "city_id", F.col("click_product_id").alias("product_id"), *per
     )
     joined = clicks.join(city_dim, "city_id", "inner")
-    grouped = joined.groupBy("area", "product_id").agg(
+    grouped = joined.groupBy(*per, "area", "product_id").agg(
         F.count(F.lit(1)).alias("click_count"),
         F.collect_set(F.struct("city_id", "city_name")).alias("_cities"),
     )
@@ -35,7 +35,7 @@ def area_product_clicks(actions: DataFrame, cities: DataFrame) -> DataFrame:
         ",",
     )
     return grouped.join(levels, "area", "left").select(
-        "area", "area_level", "product_id", city_infos.alias("city_infos"), "click_count"
+        *per, "area", "area_level", "product_id", city_infos.alias("city_infos"), "click_count"
     )
 
 
@@ -47,17 +47,20 @@ def product_status(extend_info):
     return F.when(is_object, F.get_json_object(extend_info, "$.product_status"))
 
 
-def area_top_products(clicks: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` most-clicked products per area (ties by product id), with
-    product name and status. The rank bound is a constant, so each map task
+def area_top_products(clicks: DataFrame, products: DataFrame, k: int = 3, per: tuple[str, ...] = (),
+                      ranked: bool = False) -> DataFrame:
+    """The ``k`` most-clicked products per area (ties by product id), and per
+    value of the columns ``per``, with product name and status and, if
+    ``ranked``, their rank. The rank bound is a constant, so each map task
     keeps only its best ``k`` rows per area before the shuffle."""
-    order = Window.partitionBy("area").orderBy(F.desc("click_count"), F.asc("product_id"))
+    order = Window.partitionBy(*per, "area").orderBy(F.desc("click_count"), F.asc("product_id"))
     top = clicks.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= int(k))
     details = products.select(
         "product_id", "product_name", product_status(F.col("extend_info")).alias("product_status")
     )
     return top.join(details, "product_id", "left").select(
-        "area", "area_level", "product_id", "city_infos", "click_count", "product_name", "product_status"
+        *per, "area", "area_level", "product_id", "city_infos", "click_count", "product_name", "product_status",
+        *([F.col("_rank").cast("int").alias("rank")] if ranked else []),
     )
 
 

@@ -171,3 +171,44 @@ SESSION_COUNT_SQL = """
 SELECT CAST({task_id} AS BIGINT) AS task_id, (SELECT count(*) FROM ({before})) AS sessions_before,
        (SELECT count(*) FROM ({after})) AS sessions_after
 """
+
+
+DAILY_REPORT_COLUMNS = ["date string", *(f"{name} bigint" for name in (
+    "active_users", "sessions", "actions", "searches", "clicks", "orders", "pays", "paying_sessions")), "pay_rate double"]
+
+
+def daily_report(actions: DataFrame) -> DataFrame:
+    """Traffic and sales per day of action time.
+
+    Rows are folded per day, session and user first, so each distinct count
+    runs over that fold and not over the actions.
+    """
+    paid = F.col("pay_category_ids").isNotNull() | F.col("pay_product_ids").isNotNull()
+    kinds = {
+        "actions": F.lit(True),
+        "searches": F.col("search_keyword").isNotNull(),
+        "clicks": F.col("click_product_id").isNotNull() | F.col("click_category_id").isNotNull(),
+        "orders": F.col("order_category_ids").isNotNull() | F.col("order_product_ids").isNotNull(),
+        "pays": paid,
+    }
+    visits = actions.where(F.col("action_time").isNotNull()).groupBy(F.to_date("action_time").alias("date"), "session_id", "user_id").agg(
+        *(F.count_if(kind).alias(name) for name, kind in kinds.items()))
+    return visits.groupBy("date").agg(
+        F.count_distinct("user_id").alias("active_users"), F.count_distinct("session_id").alias("sessions"),
+        *(F.sum(name).alias(name) for name in kinds),
+        F.count_distinct(F.when(F.col("pays") > 0, F.col("session_id"))).alias("paying_sessions"),
+    ).withColumn("pay_rate", F.col("paying_sessions") / F.col("sessions"))
+
+
+# DuckDB SQL for daily_report over typed actions ({actions}).
+DAILY_REPORT_SQL = """
+WITH a AS (SELECT *, CAST(action_time AS DATE) AS day, pay_category_ids IS NOT NULL OR pay_product_ids IS NOT NULL AS pay
+           FROM ({actions}) WHERE action_time IS NOT NULL)
+SELECT day AS date, count(DISTINCT user_id) AS active_users, count(DISTINCT session_id) AS sessions, count(*) AS actions,
+       count(search_keyword) AS searches,
+       count(*) FILTER (WHERE click_product_id IS NOT NULL OR click_category_id IS NOT NULL) AS clicks,
+       count(*) FILTER (WHERE order_category_ids IS NOT NULL OR order_product_ids IS NOT NULL) AS orders,
+       count(*) FILTER (WHERE pay) AS pays, count(DISTINCT session_id) FILTER (WHERE pay) AS paying_sessions,
+       count(DISTINCT session_id) FILTER (WHERE pay) / count(DISTINCT session_id) AS pay_rate
+FROM a GROUP BY day
+"""

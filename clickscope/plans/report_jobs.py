@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.operators import approx, categories, graphs, keywords, models, pages, products, quality, users
+from clickscope.operators import approx, baskets, categories, graphs, keywords, models, pages, products, quality, searches, users
 from clickscope.operators.actions import normalize_actions
 from clickscope.operators.sampling import session_actions
 from clickscope.plans.common import (
@@ -120,6 +120,20 @@ def area_top_products(spark: SparkSession, tables_dir: str, start_date: str = WH
     return products.area_top_products(clicks, tables.scan_products(spark, tables_dir), k)
 
 
+def area_top_products_by_day(spark: SparkSession, tables_dir: str, start_date: str = WHOLE_LOG_START,
+                             end_date: str | None = None, k: int = 3) -> DataFrame:
+    """How regional best-sellers change: each arrival day's most-clicked products per area."""
+    clicks = products.area_product_clicks(
+        typed_actions(spark, tables_dir, start_date, end_date), tables.scan_cities(spark, tables_dir), per=("date",))
+    return products.area_top_products(clicks, tables.scan_products(spark, tables_dir), k, per=("date",), ranked=True)
+
+
+def products_ordered_together(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Companions of each product in the baskets of all sessions, for bundles and shelf placement."""
+    shared_dir(spark)
+    return baskets.products_ordered_together(_all_typed(spark, tables_dir), k, checkpoint=lambda df: df.checkpoint())
+
+
 # --- users and keywords ---------------------------------------------------------------
 
 def _all_typed(spark, tables_dir):
@@ -150,6 +164,12 @@ def keyword_popularity(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
     return keywords.keyword_popularity(_all_typed(spark, tables_dir), k)
 
 
+def search_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which search terms lead to clicks, orders and payments, and which to nothing."""
+    shared_dir(spark)
+    return searches.search_outcomes(_all_typed(spark, tables_dir), checkpoint=lambda df: df.checkpoint())
+
+
 def approx_top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.heavy_hitter_keywords(_all_typed(spark, tables_dir))
 

@@ -9,6 +9,7 @@ replaces exactly that task's rows.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +35,15 @@ from clickscope.runtime import shared_dir
 from clickscope.sources import tables
 from clickscope.sources.tasks import TaskError, decode_task_params
 
+_log = logging.getLogger(__name__)
+
 STATS_TABLE = "session_aggr_stat"
 SAMPLE_TABLE = "session_random_extract"
 DETAIL_TABLE = "session_detail"
 CONVERSION_TABLE = "page_split_convert_rate"
 AREA_TOP_TABLE = "area_top3_product"
 SKIPPED_TABLE = "skipped_tasks"
+STATUS_TABLE = "task_status"
 
 STATS_COLUMNS = ["task_id", "session_count", *ratio_columns()]
 SAMPLE_COLUMNS = ["task_id", "session_id", "start_time", "search_keywords", "click_category_ids"]
@@ -54,9 +58,6 @@ AREA_TOP_COLUMNS = [
     "product_name", "product_status",
 ]
 
-# Upper bound on (task, day) rows broadcast by the all-tasks job.
-MAX_BROADCAST_TASK_DAYS = 1_000_000
-
 
 def _tag(df: DataFrame, task_id: int) -> DataFrame:
     return df.select(F.lit(task_id).cast("bigint").alias("task_id"), *df.columns)
@@ -195,8 +196,7 @@ def run_all_session_tasks(spark: SparkSession, tables_dir: str) -> AllTasksResul
     actions = normalize_actions(tables.scan_actions(spark, tables_dir))
     days = session_days(actions)
     # The log's days straight from the date column (a one-column scan folded
-    # map-side), not from the (day, session) roll-up, so the size check below
-    # does not run the roll-up a second time. Each task's range, clamped to
+    # map-side), not from the (day, session) roll-up. Each task's range, clamped to
     # the log's first and last day, is expanded into its days and matched to
     # the log's days by an equi-join on date.
     log_days = actions.select("date").distinct()
@@ -210,8 +210,6 @@ def run_all_session_tasks(spark: SparkSession, tables_dir: str) -> AllTasksResul
     task_days = spans.select("task_id", F.explode(F.sequence("_from", "_to")).alias("date")).join(
         log_days, "date"
     ).select("task_id", "date")
-    if task_days.count() <= MAX_BROADCAST_TASK_DAYS:
-        task_days = F.broadcast(task_days)
     per_task = days.join(task_days, "date").groupBy("task_id", "session_id").agg(
         F.min("user_id").alias("user_id"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("kw")))).alias("search_keywords"),
@@ -292,3 +290,41 @@ def area_top_products_task(spark: SparkSession, tables_dir: str, task_id: int =
     store = result_store(spark, store_root)
     store.replace_task(AREA_TOP_TABLE, top, task_id)
     return store.read_task(AREA_TOP_TABLE, AREA_TOP_COLUMNS, task_id)
+
+
+# --- all waiting tasks ---------------------------------------------------------------
+
+# What runs a task of each type and which result tables it writes.
+TASK_JOBS = {
+    "session": (session_task, (STATS_TABLE, SAMPLE_TABLE, DETAIL_TABLE)),
+    "page": (page_conversion_task, (CONVERSION_TABLE,)),
+    "product": (area_top_products_task, (AREA_TOP_TABLE,)),
+}
+
+
+def pending_tasks_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Run every stored task whose status is 'created' and report how each ended.
+
+    Tasks run one after the other, each with the whole cluster. One that fails
+    is logged and marked as failed, and the next one starts; its own result
+    tables may keep what an earlier run wrote. The new status goes to the
+    result table ``task_status`` as soon as a task ends, so a job that is cut
+    off leaves a true record, and running it again replaces the same rows.
+    """
+    waiting = tables.scan_tasks(spark, tables_dir).where(F.col("task_status") == "created").select("task_id", "task_type")
+    store, ended = result_store(spark, store_root), []
+    schema = "task_id bigint, task_type string, task_status string, result_rows bigint"
+    for task_id, task_type in waiting.distinct().orderBy("task_id").collect():
+        status, rows = "failed", 0
+        try:
+            if task_type not in TASK_JOBS:
+                raise TaskError(f"task {task_id}: no job runs tasks of type '{task_type}'")
+            run, written = TASK_JOBS[task_type]
+            run(spark, tables_dir, task_id, store_root)
+            rows = sum(store.read_task(table, ["task_id"], task_id).count() for table in written)
+            status = "finished"
+        except Exception:  # whatever stops one task must not stop the others
+            _log.exception("task %s failed", task_id)
+        ended.append((task_id, task_type, status, rows))
+        store.replace_task(STATUS_TABLE, spark.createDataFrame([(status, task_id)], "task_status string, task_id bigint"), task_id)
+    return spark.createDataFrame(ended, schema)

@@ -75,23 +75,28 @@ class ResultStore:
         finally:
             session.catalog.dropTempView(view)
 
-    def replace_many(self, table: str, df: DataFrame, tag_column: str, tag_values) -> None:
+    def replace_many(self, table: str, df: DataFrame, tag_column: str, tag_values, keep: bool = True) -> None:
         """Replace the rows of every value in ``tag_values`` with those of
-        ``df`` in one write. Values without rows in ``df`` are emptied."""
+        ``df`` in one write. Values without rows in ``df`` are emptied.
+        ``keep`` says whether to hold the rows while their tags are looked
+        up; leave it off where they are many and cheap to read again."""
         values = sorted(set(tag_values))
         if not values:
             return
-        name = self._register(table, df, tag_column)
+        self._register(table, df, tag_column)
         # Kept (memory, then disk) for the one write and the look-up of the
         # tags it held, so the rows are computed once; a lost block is
         # recomputed from the plan.
-        rows = df.where(F.col(tag_column).isin(values)).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = df.where(F.col(tag_column).isin(values))
+        if keep:
+            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            ordered = rows.select(*[c for c in df.columns if c != tag_column], tag_column)
-            (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name))
+            # By path: an insert into the table would take the option for nothing and empty all other tags.
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(tag_column).parquet(self.path(table))
             present = {r[0] for r in rows.select(tag_column).distinct().collect()}
         finally:
-            rows.unpersist()
+            if keep:
+                rows.unpersist()
         for value in values:
             if value not in present:
                 self.replace(table, df.limit(0), tag_column, value)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickscope import schemas
-from clickscope.operators import ads
+from clickscope.operators import ads, attribution
+from clickscope.operators.actions import normalize_actions
 from clickscope.runtime import fresh_dir, shared_dir
 from clickscope.sources import tables
 from clickscope.sources.results import ResultStore
@@ -240,6 +241,18 @@ def ad_click_trend(spark: SparkSession, tables_dir: str, threshold: int = DEFAUL
     return ads.click_trend(_clean(spark, tables_dir, threshold))
 
 
+def ad_blacklist_history(spark: SparkSession, tables_dir: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """When, and on which ad, each blacklisted user first reached the threshold."""
+    return ads.blacklist_history(batch_clicks(spark, tables_dir), threshold)
+
+
+def ad_payment_attribution(spark: SparkSession, tables_dir: str, threshold: int = DEFAULT_THRESHOLD,
+                           window_hours: int = 24) -> DataFrame:
+    """Which ads lead to sales: payments credited to the ad that their user last clicked."""
+    actions = normalize_actions(tables.scan_actions(spark, tables_dir))
+    return attribution.ad_payment_attribution(_clean(spark, tables_dir, threshold), actions, window_hours)
+
+
 def ad_unique_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ads.unique_users_approx(batch_clicks(spark, tables_dir))
 

@@ -40,6 +40,14 @@ def test_rerun_with_empty_result_clears_old_rows(spark, scratch):
     assert sorted(r.v for r in store.read("t", ["task_id", "v"]).collect()) == ["c"]
 
 
+def test_replacing_many_tags_leaves_the_others(spark, scratch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "date string, v int")
+    store = ResultStore(spark, scratch)
+    store.replace_many("t", rows, "date", ["a", "b", "c"])
+    store.replace_many("t", rows.where("date = 'b'").withColumn("v", F.lit(9)), "date", ["b", "c"])
+    assert sorted(map(tuple, store.read("t", ["date", "v"]).collect())) == [("a", 1), ("b", 9)]
+
+
 def test_missing_or_invalid_task_fails_without_writing(spark, sf001, scratch):
     for task_id in (999, 9, 14):
         with pytest.raises(TaskError):
