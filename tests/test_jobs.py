@@ -88,10 +88,38 @@ def test_load_day_replaces_its_partition(spark, sf001, scratch):
 
 
 def test_click_stream_equals_batch(spark, sf001, scratch):
-    streamed = ad_jobs.run_click_stream(spark, sf001, f"{scratch}/out").clicks(spark)
+    streamed = ad_jobs.run_click_stream(spark, sf001, f"{scratch}/out").clicks()
     assert normalize(spark_rows(streamed)) == normalize(spark_rows(ad_jobs.batch_clicks(spark, sf001)))
 
 
+def test_click_repeated_a_month_later_counts_once_without_state(spark, scratch):
+    june, july = 1_780_000_000_000, 1_783_000_000_000
+    feeds = [
+        [f"{june} P C 1 7", f"{june} P C 1 7", f" {june + 1}  P C 1 7 ", "bad"],
+        [f"{july} P C 1 7", f"{june} P C 1 7", f"{june} P C 2 7"],
+        [f"{july} P C 1 7", f"{june + 1} P C 1 7"],
+    ]
+    wanted = {(june, 1), (june + 1, 1), (july, 1), (june, 2)}
+    for number, messages in enumerate(feeds):
+        rows = [(0, at, None, text) for at, text in enumerate(messages)]
+        spark.createDataFrame(rows, "log_partition int, log_offset bigint, received_at timestamp, message string").coalesce(
+            1).write.mode("append").parquet(f"{scratch}/feed")
+        # Any streaming DataFrame with the feed's columns will do.
+        feed = spark.readStream.schema(spark.read.parquet(f"{scratch}/feed").schema).parquet(f"{scratch}/feed")
+        queries, out = ad_jobs.start_click_stream(spark, feed, f"{scratch}/out", f"{scratch}/ckpt")
+        for query in queries:
+            query.awaitTermination()
+        assert not any(p["stateOperators"] for p in queries[0].recentProgress)
+    found = out.clicks().select(F.unix_millis("ts"), "user_id").collect()
+    assert len(found) == len(wanted) and {tuple(r) for r in found} == wanted
+    assert out.quarantine(spark).count() == 1
+    # A batch that runs again after a failure leaves the log as it was.
+    again = spark.createDataFrame([(july,), (june,)], "ms bigint").select(
+        F.timestamp_millis("ms").alias("ts"), F.lit("P").alias("province"), F.lit("C").alias("city"),
+        F.when(F.col("ms") == july, 1).otherwise(2).cast("bigint").alias("user_id"), F.lit(7).cast("bigint").alias("ad_id"))
+    assert len(out.log.add(again, 1)) == 2 and out.clicks().count() == len(wanted)
+
+
 def _split_table(src: str, dest: str, name: str, pieces: int) -> list[str]:
     """Write the rows of one stored table as several files (arrival order)."""
     table = pq.read_table(f"{src}/{name}.parquet")
