@@ -68,28 +68,55 @@ def sample_key(session_id, seed: int):
     return F.md5(F.concat(F.lit(f"{seed}:"), session_id))
 
 
+# Spark drops rows beyond a constant rank before the shuffle only up to this rank.
+EARLY_RANKS = 1000
+SAMPLE_COLUMNS = ["session_id", "start_time", "search_keywords", "click_category_ids"]
+
+
 def sample_sessions(sessions: DataFrame, quotas: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:
     """Exactly ``quota`` sessions from each start day and hour.
 
-    Ranks inside a stratum are bounded by the constant ``size`` (no quota
-    exceeds it), which lets Spark keep only the best ``size`` rows per stratum
-    in each map task before the shuffle, so a busy hour never sorts all its
-    sessions in one task. The quota table has at most 24 rows per day and is
-    broadcast.
+    No quota exceeds the constant ``size``. While that is small, Spark keeps
+    only the best ``size`` rows per stratum in each map task before the
+    shuffle; larger samples are cut by :func:`sample_by_threshold`. So a busy
+    hour never sorts all its sessions in one task. The quota table has at most
+    24 rows per day and is broadcast.
     """
+    if int(size) > EARLY_RANKS:
+        return sample_by_threshold(sessions, quotas, seed)
     order = Window.partitionBy("date", "hour").orderBy(
         sample_key(F.col("session_id"), seed), F.col("session_id")
     )
     ranked = (
         with_start_stratum(sessions)
-        .select("session_id", "start_time", "search_keywords", "click_category_ids", "date", "hour")
+        .select(*SAMPLE_COLUMNS, "date", "hour")
         .withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") <= int(size))
     )
     chosen = ranked.join(F.broadcast(quotas.select("date", "hour", "quota")), ["date", "hour"])
-    return chosen.where(F.col("_rank") <= F.col("quota")).select(
-        "session_id", "start_time", "search_keywords", "click_category_ids"
-    )
+    return chosen.where(F.col("_rank") <= F.col("quota")).select(*SAMPLE_COLUMNS)
+
+
+def sample_by_threshold(sessions: DataFrame, quotas: DataFrame, seed: int = 42) -> DataFrame:
+    """The same choice as :func:`sample_sessions` for quotas of any size.
+
+    Counts of the digests' first three digits (4,096 bins a stratum) show in
+    which bin each quota is reached. Sessions of later bins go before the
+    shuffle, those of earlier bins are all chosen, and only a bin's own
+    sessions are ranked together.
+    """
+    keyed = with_start_stratum(sessions).select(*SAMPLE_COLUMNS, "date", "hour", sample_key(F.col("session_id"), seed).alias("_key"))
+    keyed = keyed.withColumn("_bin", F.substring("_key", 1, 3))
+    so_far = Window.partitionBy("date", "hour").orderBy("_bin")
+    bins = keyed.groupBy("date", "hour", "_bin").agg(F.count(F.lit(1)).alias("_n")).withColumn("_upto", F.sum("_n").over(so_far))
+    before = F.col("_upto") - F.col("_n")
+    cuts = bins.join(F.broadcast(quotas.select("date", "hour", "quota")), ["date", "hour"]).where(
+        (before < F.col("quota")) & (F.col("quota") <= F.col("_upto"))
+    ).select("date", "hour", F.col("_bin").alias("_last"), (F.col("quota") - before).alias("_open"))
+    in_bin = Window.partitionBy("date", "hour", "_bin").orderBy("_key", "session_id")
+    chosen = keyed.join(F.broadcast(cuts), ["date", "hour"]).where(F.col("_bin") <= F.col("_last")).withColumn(
+        "_rank", F.row_number().over(in_bin))
+    return chosen.where((F.col("_bin") < F.col("_last")) | (F.col("_rank") <= F.col("_open"))).select(*SAMPLE_COLUMNS)
 
 
 def session_sample_text(sample: DataFrame) -> DataFrame:
@@ -106,14 +133,20 @@ def session_sample_text(sample: DataFrame) -> DataFrame:
     )
 
 
-def session_actions(actions: DataFrame, sessions: DataFrame, small: bool = False) -> DataFrame:
+# Session ids of a sample up to this size take a few megabytes and are broadcast.
+BROADCAST_SESSIONS = 100_000
+
+
+def session_actions(actions: DataFrame, sessions: DataFrame, at_most: int | None = None) -> DataFrame:
     """Typed actions of the given sessions (repeats kept).
 
-    A left semi join on session_id; ``small`` marks a side of proven small
-    size (a sample of at most N sessions) that is broadcast.
+    A left semi join on session_id. ``at_most`` bounds the number of sessions
+    where it is known, as for a sample; few are broadcast, and the planner
+    decides about all others.
     """
     ids = sessions.select("session_id")
-    kept = actions.join(F.broadcast(ids) if small else ids, "session_id", "left_semi")
+    few = at_most is not None and int(at_most) <= BROADCAST_SESSIONS
+    kept = actions.join(F.broadcast(ids) if few else ids, "session_id", "left_semi")
     return kept.select(*actions.columns)
 
 

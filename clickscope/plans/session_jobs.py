@@ -178,7 +178,7 @@ def sampled_session_actions(spark, tables_dir, task_id: int = DEFAULT_SESSION_TA
     params = task(spark, tables_dir, task_id)
     sample = _sample(task_filtered_sessions(spark, tables_dir, params), size, seed)
     actions = typed_actions(spark, tables_dir, params.start_text, params.end_text)
-    return sampling.session_actions(actions, sample, small=True)
+    return sampling.session_actions(actions, sample, at_most=size)
 
 
 def session_detail(spark, tables_dir, task_id: int = DEFAULT_SESSION_TASK,

@@ -91,7 +91,7 @@ def run_session_task(spark: SparkSession, tables_dir: str, task_id: int, store_r
     store.replace_task(SAMPLE_TABLE, _tag(sampling.session_sample_text(sample), task_id), task_id)
 
     actions = typed_actions(spark, tables_dir, params.start_text, params.end_text)
-    detail = sampling.session_detail(sampling.session_actions(actions, sample, small=True), task_id)
+    detail = sampling.session_detail(sampling.session_actions(actions, sample, at_most=size), task_id)
     store.replace_task(DETAIL_TABLE, detail, task_id)
     return SessionTaskResult(
         stats=store.read_task(STATS_TABLE, STATS_COLUMNS, task_id),
@@ -141,7 +141,7 @@ def sink_session_detail(spark: SparkSession, tables_dir: str, task_id: int = DEF
     store = result_store(spark, store_root)
     sample = _task_sample(spark, tables_dir, params, size, seed)
     actions = typed_actions(spark, tables_dir, params.start_text, params.end_text)
-    detail = sampling.session_detail(sampling.session_actions(actions, sample, small=True), task_id)
+    detail = sampling.session_detail(sampling.session_actions(actions, sample, at_most=size), task_id)
     store.replace_task(DETAIL_TABLE, detail, task_id)
     return store.read_task(DETAIL_TABLE, DETAIL_COLUMNS, task_id)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickscope import schemas
 from clickscope.operators import approx, graphs, models, users
 from clickscope.operators.actions import normalize_actions
+from clickscope.operators.logistic import fit_logistic
 from clickscope.plans import report_jobs
 from clickscope.sources.tables import scan_actions
 
@@ -165,9 +166,36 @@ def test_pay_propensity_held_out_auc_and_repeatable(spark, sf001):
     second = report_jobs.session_pay_propensity(spark, sf001).toPandas().sort_values("session_id")
     assert first.session_id.is_unique and first.score.between(0, 1).all()
     assert _auc(first.paid, first.score) >= 0.70
-    # Gradient sums add partition rows in shuffle-arrival order, so two runs
-    # agree to floating-point noise rather than bit for bit.
-    assert np.allclose(first.score.to_numpy(), second.score.to_numpy(), rtol=0, atol=1e-7)
+    assert (first.score.to_numpy() == second.score.to_numpy()).all()
+
+
+def test_fit_finds_the_best_weights_in_any_row_order(spark):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(3000, 2)) * [1, 4] + [2, 10]
+    y = (draw.random(3000) < 1 / (1 + np.exp(-(x @ [1.5, -0.4] + 0.5)))).astype(int)
+    rows = [(float(a), float(b), int(label)) for (a, b), label in zip(x, y)]
+    table = spark.createDataFrame(rows, "a double, b double, y int")
+    weights = fit_logistic(table, ["a", "b"], "y", penalty=0.0)
+    p = 1 / (1 + np.exp(-(x @ weights[1:] + weights[0])))
+    assert np.abs(np.column_stack([np.ones(3000), x]).T @ (p - y) / 3000).max() < 1e-5
+    mixed = spark.createDataFrame(rows[::-1], table.schema).repartition(7, "b")
+    assert (fit_logistic(mixed, ["a", "b"], "y", penalty=0.0) == weights).all()
+    assert not fit_logistic(table.limit(0), ["a", "b"], "y").any()
+    one_label = fit_logistic(table.where("y = 0"), ["a", "b"], "y")
+    assert np.isfinite(one_label).all() and one_label[0] < -2
+
+
+def test_products_bought_but_never_clicked_are_recommended(spark):
+    columns = ("user_id bigint, click_category_id bigint, click_product_id bigint, order_category_ids array<bigint>, "
+               "order_product_ids array<bigint>, pay_category_ids array<bigint>, pay_product_ids array<bigint>")
+    actions = spark.createDataFrame([
+        (1, 5, 10, None, None, None, None), (1, None, None, [6, 5], [10, 11], None, None),
+        (2, None, None, None, None, [7], [12, 13]), (2, None, 14, None, None, None, None), (2, None, None, [None], [15], None, None),
+    ], columns)
+    assert {tuple(r) for r in models.product_categories(actions).collect()} == {
+        (10, 5), (11, 5), (12, -1), (13, -1), (14, -1), (15, -1)}
+    found = {(r.user_id, r.product_id) for r in models.product_recommendations(actions).collect()}
+    assert found == {(1, 10), (1, 11), (2, 12), (2, 13), (2, 14), (2, 15)}
 
 
 def test_session_clusters_cover_every_session(spark, sf001, typed):

@@ -10,6 +10,7 @@ from clickscope.operators.actions import actions_by_date, normalize_actions
 from clickscope.operators.filters import SessionFilter
 from clickscope.operators import sessions as session_parts
 from clickscope.operators.sessions import session_rollup, sessions_with_users
+from clickscope.plans import session_jobs
 
 USERS = [(1, "u1", "n1", 20, "teacher", "Elpra", "male"),
          (2, "u2", "n2", 35, "nurse", "Xata", "female"),
@@ -29,6 +30,8 @@ ACTIONS = [
     ("s5", 1, 1, "2019-02-10 0:00:00", "cake", None, None, None),
 ]
 
+from .helpers import normalize, spark_rows
+
 
 @pytest.fixture(scope="module")
 def raw(spark):
@@ -109,7 +112,7 @@ def test_sample_takes_all_small_strata(raw, sessions):
     sample = sampling.sample_sessions(sessions, quotas, 100, 42)
     assert sorted(r.session_id for r in sample.collect()) == ["s1", "s2", "s3"]
     typed = normalize_actions(actions_by_date(raw, "2019-02-09", "2019-02-09"))
-    assert sampling.session_actions(typed, sample, small=True).count() == 8
+    assert sampling.session_actions(typed, sample, at_most=8).count() == 8
 
 
 def test_top_categories(raw, sessions):
@@ -177,3 +180,14 @@ def test_bad_time_counts_as_step(spark, users):
     assert (row.step_length, row.visit_length) == (3, 5)
     text = sampling.session_sample_text(session_rollup(normalize_actions(raw))).collect()[0]
     assert text.search_keywords == "a=b|c,d" and text.click_category_ids is None
+
+
+def test_large_samples_choose_the_same_sessions(spark, sf001):
+    sessions = session_jobs.filter_sessions(spark, sf001, 2)
+    per_hour = sampling.sessions_per_hour(sessions)
+    for size in (0, 7, 300, 1000):
+        quotas = sampling.sample_quotas(per_hour, size)
+        ranked = normalize(spark_rows(sampling.sample_sessions(sessions, quotas, size)))
+        assert normalize(spark_rows(sampling.sample_by_threshold(sessions, quotas))) == ranked
+    everyone = sampling.sample_quotas(per_hour, 10**9)
+    assert sampling.sample_sessions(sessions, everyone, 10**9).count() == sessions.where("start_time IS NOT NULL").count()
