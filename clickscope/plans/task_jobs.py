@@ -20,6 +20,7 @@ from clickscope.operators import pages, products, sampling, stats
 from clickscope.operators.actions import normalize_actions
 from clickscope.operators.filters import SessionFilter, filter_sessions, task_filter_condition
 from clickscope.operators.sessions import USER_ATTRIBUTES, seconds_between
+from clickscope.operators.task_index import candidate_sessions
 from clickscope.plans.common import (
     DEFAULT_PAGE_TASK,
     DEFAULT_PRODUCT_TASK,
@@ -178,11 +179,10 @@ def session_days(actions: DataFrame) -> DataFrame:
 def run_all_session_tasks(spark: SparkSession, tables_dir: str) -> AllTasksResult:
     """Statistics rows of every valid session task, computed together.
 
-    The log is rolled up once per (day, session). Each task's days form a
-    small (task, day) table that is joined to those partial rows, so a day
-    shared by many tasks is read once, and the per-task sessions are merged
-    from day rows instead of raw actions. Audience filters are evaluated
-    against each task's own parameter columns.
+    The log is rolled up once per (day, session) and stored. An index from
+    filter values to tasks finds the sessions that each task can keep, and only
+    those are merged for it, from day rows instead of raw actions. All filters
+    are then evaluated against each task's own parameter columns.
     """
     decoded = decode_task_params(tables.scan_tasks(spark, tables_dir))
     keep = (F.col("task_type") == "session") & F.col("valid")
@@ -194,7 +194,7 @@ def run_all_session_tasks(spark: SparkSession, tables_dir: str) -> AllTasksResul
     )
 
     actions = normalize_actions(tables.scan_actions(spark, tables_dir))
-    days = session_days(actions)
+    days = _stable(session_days(actions))
     # The log's days straight from the date column (a one-column scan folded
     # map-side), not from the (day, session) roll-up. Each task's range, clamped to
     # the log's first and last day, is expanded into its days and matched to
@@ -203,14 +203,14 @@ def run_all_session_tasks(spark: SparkSession, tables_dir: str) -> AllTasksResul
     first_day, last_day = log_days.agg(F.min("date"), F.max("date")).first()
     first_lit, last_lit = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     spans = chosen.select(
-        "task_id",
+        "task_id", "keywords", "category_ids", "cities", "professionals", "sex",
         F.greatest(F.col("start_date"), first_lit).alias("_from"),
         F.least(F.coalesce(F.col("end_date"), last_lit), last_lit).alias("_to"),
     ).where(F.col("_from") <= F.col("_to"))
-    task_days = spans.select("task_id", F.explode(F.sequence("_from", "_to")).alias("date")).join(
-        log_days, "date"
-    ).select("task_id", "date")
-    per_task = days.join(task_days, "date").groupBy("task_id", "session_id").agg(
+    task_days = spans.withColumn("date", F.explode(F.sequence("_from", "_to"))).join(log_days, "date")
+    users = tables.scan_users(spark, tables_dir).select("user_id", *USER_ATTRIBUTES)
+    pairs = candidate_sessions(days, users, task_days).join(spans.select("task_id", "_from", "_to"), "task_id")
+    per_task = days.join(pairs, "session_id").where(F.col("date").between(F.col("_from"), F.col("_to"))).groupBy("task_id", "session_id").agg(
         F.min("user_id").alias("user_id"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("kw")))).alias("search_keywords"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("cat")))).alias("click_category_ids"),
@@ -218,7 +218,6 @@ def run_all_session_tasks(spark: SparkSession, tables_dir: str) -> AllTasksResul
         F.max("end_time").alias("end_time"),
         F.sum("steps").cast("bigint").alias("step_length"),
     ).withColumn("visit_length", seconds_between(F.col("start_time"), F.col("end_time")))
-    users = tables.scan_users(spark, tables_dir).select("user_id", *USER_ATTRIBUTES)
     with_users = per_task.join(users, "user_id")
     # An equi-join on task_id: the planner broadcasts the task rows when their
     # measured size allows and shuffles both sides otherwise.

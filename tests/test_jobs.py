@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickscope.operators.task_index import candidate_sessions
 from clickscope.plans import load_jobs, session_jobs, task_jobs
 from clickscope.sources.results import ResultStore
 from clickscope.sources.tasks import TaskError
@@ -67,6 +68,20 @@ def test_all_tasks_equal_single_task_runs(spark, sf001):
         assert together[task_id] == alone
 
 
+def test_tasks_take_only_sessions_with_their_values(spark):
+    days = spark.createDataFrame([
+        ("d1", "a", 1, ["tea"], [5]), ("d2", "a", 1, [], []), ("d1", "b", 2, ["ink"], []), ("d2", "c", None, ["tea"], [6]), ("d2", "d", 9, [], [6]),
+    ], "date string, session_id string, user_id bigint, kw array<string>, cat array<bigint>")
+    users = spark.createDataFrame([(1, 30, "cook", "Rome", "f"), (2, 40, "poet", "Oslo", None)],
+                                  "user_id bigint, age int, professional string, city string, sex string")
+    tasks = spark.createDataFrame([
+        ("d1", 1, ["tea", "tea"], None, ["Oslo"], None, None), ("d2", 2, None, [6], None, None, None), ("d1", 3, None, None, ["Oslo", "Bern"], None, "f"),
+        ("d2", 4, None, None, None, ["cook"], None), ("d2", 5, None, None, None, None, "f"), ("d1", 6, None, None, None, None, None), ("d1", 7, [], None, None, None, None),
+    ], "date string, task_id bigint, keywords array<string>, category_ids array<bigint>, cities array<string>, professionals array<string>, sex string")
+    found = sorted(tuple(r) for r in candidate_sessions(days, users, tasks).collect())
+    assert found == [(1, "a"), (2, "c"), (2, "d"), (3, "b"), (4, "a"), (5, "a"), (6, "a"), (6, "b")]
+
+
 def test_page_conversion_text(spark, sf001, scratch):
     row = task_jobs.page_conversion_task(spark, sf001, 3, scratch).collect()[0]
     parts = row.convert_rate.split("|")
