@@ -46,6 +46,11 @@ class RepeatParams:
     gram: int = 32
     filter_bits: int = 27
 
+    @property
+    def count_bits(self) -> int:
+        """Bits that hold the number of strings in a run."""
+        return (self.length - self.gram).bit_length()
+
 
 @dataclass
 class _Runs:
@@ -81,15 +86,15 @@ def _runs(data: np.ndarray, offsets: np.ndarray, prefix: np.ndarray, params: Rep
                  (grams[anchor[first]] >> np.uint64(64 - _GRAM_BITS)).view(np.int64), span.view(np.int64))
 
 
-def _merged(ids: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    """Repeated stretches as rows (id, start, end), overlapping ones joined."""
+def _merged(ids: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Repeated stretches as (id, start, end), overlapping ones joined."""
     order = np.lexsort((start, ids))
     ids, start, end = ids[order], start[order], end[order]
     new = np.ones(len(ids), bool)
     new[1:] = (ids[1:] != ids[:-1]) | (start[1:] > end[:-1])
     first = np.flatnonzero(new)
     end = np.maximum.reduceat(end, first) if len(first) else end
-    return _rows(ids[first], start[first], end)
+    return ids[first], start[first], end
 
 
 def _rows(*columns: np.ndarray) -> pa.RecordBatch:
@@ -105,41 +110,62 @@ def _later(keys: np.ndarray, ids: np.ndarray, start: np.ndarray) -> np.ndarray:
     return out
 
 
-def _scan(batches: Iterator[pa.RecordBatch], params: RepeatParams, want: str, several: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Runs or single strings of each batch's texts.
+def _spread(ids: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A hash of a place, which sends settled stretches to all tasks alike."""
+    return mix(ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + start.astype(np.uint64))
+
+
+def _scan_runs(batches: Iterator[pa.RecordBatch], params: RepeatParams) -> Iterator[pa.RecordBatch]:
+    """Rows (gram, span, id, place) of each batch's runs; place holds the start and, in its low bits, the strings after the first.
 
     What repeats an earlier place of the same batch is settled at once, so a
     passage that a third of all texts share gives one row a batch to sort.
-    ``want`` is "runs" (gram, span, id, start, count), "strings" of the grams
-    in the filter ``several`` (hash, id, start), or the "settled" stretches
-    (id, start, end) of either kind.
+    Settled stretches are rows with a negative gram, whose span is their end.
     """
     for batch in batches:
         doc_ids = batch.column(0).to_numpy()
-        found, strings = [], []
+        found = []
+        for first, data, offsets in blocks(batch.column(1)):
+            runs = _runs(data, offsets, prefix_hashes(data), params)
+            found.append((runs.gram, runs.span, doc_ids[first + runs.text], runs.start, runs.count))
+        if not found:
+            continue
+        gram, span, ids, start, count = (np.concatenate(c) for c in zip(*found, strict=True))
+        later = _later(span, ids, start)
+        new = ~later
+        yield _rows(gram[new], span[new], ids[new], (start[new] << params.count_bits) + count[new] - 1)
+        ids, start, end = _merged(ids[later], start[later], start[later] + count[later] - 1 + params.length)
+        yield _rows(-1 - (_spread(ids, start) >> np.uint64(64 - _GRAM_BITS)).view(np.int64), end, ids, start << params.count_bits)
+
+
+def _scan_strings(batches: Iterator[pa.RecordBatch], params: RepeatParams, several: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows (hash, id, place) of the single strings whose gram is in the filter ``several``.
+
+    Hashes are odd. As in :func:`_scan_runs`, what repeats in the same batch is
+    settled: a stretch has an even hash, and its place holds the start and, in
+    the low 32 bits, the end.
+    """
+    for batch in batches:
+        doc_ids = batch.column(0).to_numpy()
+        found = []
         for first, data, offsets in blocks(batch.column(1)):
             prefix = prefix_hashes(data)
             runs = _runs(data, offsets, prefix, params)
-            found.append((runs.gram, runs.span, doc_ids[first + runs.text], runs.start, runs.count))
-            if several is not None:
-                slot = mix(runs.gram.view(np.uint64)) & np.uint64((1 << params.filter_bits) - 1)
-                use = np.flatnonzero(several[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1))
-                use = use[~_later(runs.span[use], doc_ids[first + runs.text[use]], runs.start[use])]
-                count = runs.count[use]
-                step = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
-                start = np.repeat(runs.start[use], count) + step
-                at = start + np.repeat(offsets[runs.text[use]], count)
-                strings.append((piece_hashes(prefix, at, at + params.length).view(np.int64), np.repeat(doc_ids[first + runs.text[use]], count), start))
+            slot = mix(runs.gram.view(np.uint64)) & np.uint64((1 << params.filter_bits) - 1)
+            use = np.flatnonzero(several[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1))
+            use = use[~_later(runs.span[use], doc_ids[first + runs.text[use]], runs.start[use])]
+            count = runs.count[use]
+            step = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+            start = np.repeat(runs.start[use], count) + step
+            at = start + np.repeat(offsets[runs.text[use]], count)
+            found.append((piece_hashes(prefix, at, at + params.length).view(np.int64) | 1, np.repeat(doc_ids[first + runs.text[use]], count), start))
         if not found:
             continue
-        if several is None:
-            gram, span, ids, start, count = (np.concatenate(c) for c in zip(*found, strict=True))
-            later, end = _later(span, ids, start), start + count - 1 + params.length
-            columns = gram, span, ids, start, count
-        else:
-            columns = key, ids, start = tuple(np.concatenate(c) for c in zip(*strings, strict=True))
-            later, end = _later(key, ids, start), start + params.length
-        yield _merged(ids[later], start[later], end[later]) if want == "settled" else _rows(*(c[~later] for c in columns))
+        key, ids, start = (np.concatenate(c) for c in zip(*found, strict=True))
+        later = _later(key, ids, start)
+        yield _rows(key[~later], ids[~later], start[~later])
+        ids, start, end = _merged(ids[later], start[later], start[later] + params.length)
+        yield _rows(_spread(ids, start).view(np.int64) & ~1, ids, (start << 32) + end)
 
 
 def _filter_of(grams: DataFrame, bits: int) -> np.ndarray:
@@ -216,27 +242,24 @@ def remove_repeats(docs: DataFrame, params: RepeatParams = RepeatParams(), as_te
                                   F.col(text_col).alias("text")), "own_id", "text", "id")
     texts = rows.select("id", "text")  # from here on, id is the row's key
 
-    def scan(want: str, schema: str, several: np.ndarray | None = None) -> DataFrame:
-        return texts.mapInArrow(partial(_scan, params=params, want=want, several=several), schema)
-
-    in_gram = Window.partitionBy("gram").orderBy("span", "id", "start").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_span = Window.partitionBy("gram", "span").orderBy("id", "start")
+    in_gram = Window.partitionBy("gram").orderBy("span", "id", "place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_span = Window.partitionBy("gram", "span").orderBy("id", "place")
     table = fresh_dir(spark, "repeated-runs")
-    scan("runs", "gram long, span long, id long, start long, count long").withColumn(
+    texts.mapInArrow(partial(_scan_runs, params=params), "gram long, span long, id long, place long").withColumn(
         "several", F.min("span").over(in_gram) != F.max("span").over(in_gram)).withColumn(
-        "rank", F.row_number().over(in_span)).where("several OR rank > 1").write.parquet(table)
+        "rank", F.row_number().over(in_span)).where("several OR rank > 1 OR gram < 0").write.parquet(table)
     runs = spark.read.parquet(table)
-    several = _filter_of(runs.where("several AND rank = 1").select("gram"), params.filter_bits)
-    in_string = Window.partitionBy("hash").orderBy("id", "start")
-    stretch = "id long, start long, end long"
-    strings = scan("strings", "hash long, id long, start long", several).withColumn("rank", F.row_number().over(in_string)).where("rank > 1")
-    found = [
-        scan("settled", stretch), scan("settled", stretch, several),
-        runs.where("rank > 1").select("id", "start", (F.col("start") + F.col("count") - 1 + params.length).alias("end")),
-        strings.select("id", "start", (F.col("start") + params.length).alias("end")),
-    ]
-    repeated = found[0].union(found[1]).union(found[2]).union(found[3]).groupBy("id").agg(
-        F.collect_list(F.struct("start", "end")).alias("stretches"))
+    several = _filter_of(runs.where("several AND rank = 1 AND gram >= 0").select("gram"), params.filter_bits)
+    in_string = Window.partitionBy("hash").orderBy("id", "place")
+    strings = texts.mapInArrow(partial(_scan_strings, params=params, several=several), "hash long, id long, place long").withColumn(
+        "rank", F.row_number().over(in_string)).where("rank > 1 OR hash % 2 = 0")
+    start, more = F.shiftright("place", params.count_bits), F.col("place").bitwiseAND((1 << params.count_bits) - 1)
+    settled = F.col("hash") % 2 == 0
+    found = runs.where("rank > 1 OR gram < 0").select(
+        "id", start.alias("start"), F.when(F.col("gram") < 0, F.col("span")).otherwise(start + more + params.length).alias("end")).union(
+        strings.select("id", F.when(settled, F.shiftright("place", 32)).otherwise(F.col("place")).alias("start"),
+                       F.when(settled, F.col("place").bitwiseAND((1 << 32) - 1)).otherwise(F.col("place") + params.length).alias("end")))
+    repeated = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
     others = rows.schema["others"].dataType.simpleString()
     out = rows.join(repeated, "id", "left").select("id", "others", "text", "stretches").mapInArrow(
         partial(_cut, as_text=as_text),
