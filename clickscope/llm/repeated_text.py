@@ -24,7 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.llm.text import blocks, mix, piece_hashes, prefix_hashes
@@ -206,10 +206,11 @@ def _cut(batches: Iterator[pa.RecordBatch], as_text: bool) -> Iterator[pa.Record
                                              ["id", "others", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def _joined(stretches: list[dict], size: int) -> Iterator[tuple[int, int]]:
-    """Maximal runs of the stretches, which may overlap or touch."""
+def _joined(stretches: list[int], size: int) -> Iterator[tuple[int, int]]:
+    """Maximal runs of the stretches (start above, end in the low 32 bits), which may overlap or touch."""
     now: tuple[int, int] | None = None
-    for start, end in sorted((s["start"], min(s["end"], size)) for s in stretches):
+    for stretch in sorted(stretches):
+        start, end = stretch >> 32, min(stretch & 0xFFFFFFFF, size)
         if now and start <= now[1]:
             now = now[0], max(now[1], end)
         elif start < end:
@@ -254,12 +255,15 @@ def remove_repeats(docs: DataFrame, params: RepeatParams = RepeatParams(), as_te
     strings = texts.mapInArrow(partial(_scan_strings, params=params, several=several), "hash long, id long, place long").withColumn(
         "rank", F.row_number().over(in_string)).where("rank > 1 OR hash % 2 = 0")
     start, more = F.shiftright("place", params.count_bits), F.col("place").bitwiseAND((1 << params.count_bits) - 1)
-    settled = F.col("hash") % 2 == 0
-    found = runs.where("rank > 1 OR gram < 0").select(
-        "id", start.alias("start"), F.when(F.col("gram") < 0, F.col("span")).otherwise(start + more + params.length).alias("end")).union(
-        strings.select("id", F.when(settled, F.shiftright("place", 32)).otherwise(F.col("place")).alias("start"),
-                       F.when(settled, F.col("place").bitwiseAND((1 << 32) - 1)).otherwise(F.col("place") + params.length).alias("end")))
-    repeated = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
+    end = F.when(F.col("gram") < 0, F.col("span")).otherwise(start + more + params.length)
+
+    def stretch(first: Column, last: Column) -> Column:
+        """Start and end in one number: a text can have very many stretches."""
+        return (F.shiftleft(first, 32) + last).alias("stretch")
+
+    found = runs.where("rank > 1 OR gram < 0").select("id", stretch(start, end)).union(strings.select("id", F.when(
+        F.col("hash") % 2 == 0, F.col("place")).otherwise(stretch(F.col("place"), F.col("place") + params.length)).alias("stretch")))
+    repeated = found.groupBy("id").agg(F.collect_list("stretch").alias("stretches"))
     others = rows.schema["others"].dataType.simpleString()
     out = rows.join(repeated, "id", "left").select("id", "others", "text", "stretches").mapInArrow(
         partial(_cut, as_text=as_text),
