@@ -245,23 +245,26 @@ def remove_repeats(docs: DataFrame, params: RepeatParams = RepeatParams(), as_te
 
     in_gram = Window.partitionBy("gram").orderBy("span", "id", "place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_span = Window.partitionBy("gram", "span").orderBy("id", "place")
-    table = fresh_dir(spark, "repeated-runs")
-    texts.mapInArrow(partial(_scan_runs, params=params), "gram long, span long, id long, place long").withColumn(
-        "several", F.min("span").over(in_gram) != F.max("span").over(in_gram)).withColumn(
-        "rank", F.row_number().over(in_span)).where("several OR rank > 1 OR gram < 0").write.parquet(table)
-    runs = spark.read.parquet(table)
-    several = _filter_of(runs.where("several AND rank = 1 AND gram >= 0").select("gram"), params.filter_bits)
-    in_string = Window.partitionBy("hash").orderBy("id", "place")
-    strings = texts.mapInArrow(partial(_scan_strings, params=params, several=several), "hash long, id long, place long").withColumn(
-        "rank", F.row_number().over(in_string)).where("rank > 1 OR hash % 2 = 0")
     start, more = F.shiftright("place", params.count_bits), F.col("place").bitwiseAND((1 << params.count_bits) - 1)
     end = F.when(F.col("gram") < 0, F.col("span")).otherwise(start + more + params.length)
 
     def stretch(first: Column, last: Column) -> Column:
         """Start and end in one number: a text can have very many stretches."""
-        return (F.shiftleft(first, 32) + last).alias("stretch")
+        return F.shiftleft(first, 32) + last
 
-    found = runs.where("rank > 1 OR gram < 0").select("id", stretch(start, end)).union(strings.select("id", F.when(
+    # Stored rows hold a repeated stretch, or a gram with several runs, and nothing else.
+    table, repeats = fresh_dir(spark, "repeated-runs"), F.expr("rank > 1 OR gram < 0")
+    texts.mapInArrow(partial(_scan_runs, params=params), "gram long, span long, id long, place long").withColumn(
+        "several", F.min("span").over(in_gram) != F.max("span").over(in_gram)).withColumn(
+        "rank", F.row_number().over(in_span)).where(F.col("several") | repeats).select(
+        F.when(~repeats, F.col("gram")).alias("gram"), F.when(repeats, F.col("id")).alias("id"),
+        F.when(repeats, stretch(start, end)).alias("stretch")).write.option("compression", "zstd").parquet(table)
+    runs = spark.read.schema("gram long, id long, stretch long").parquet(table)
+    several = _filter_of(runs.where("gram IS NOT NULL").select("gram"), params.filter_bits)
+    in_string = Window.partitionBy("hash").orderBy("id", "place")
+    strings = texts.mapInArrow(partial(_scan_strings, params=params, several=several), "hash long, id long, place long").withColumn(
+        "rank", F.row_number().over(in_string)).where("rank > 1 OR hash % 2 = 0")
+    found = runs.where("stretch IS NOT NULL").select("id", "stretch").union(strings.select("id", F.when(
         F.col("hash") % 2 == 0, F.col("place")).otherwise(stretch(F.col("place"), F.col("place") + params.length)).alias("stretch")))
     repeated = found.groupBy("id").agg(F.collect_list("stretch").alias("stretches"))
     others = rows.schema["others"].dataType.simpleString()
