@@ -3,7 +3,7 @@
 Long records are cut into segments, each a record of its own, and payloads
 travel in chunked transfer framing. Spark's text source writes the files, with
 the blank lines that end a WARC record between its rows, and reads them with
-the start of a record as its line end, so one large file is read by many tasks.
+the start of a record as its line end.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ SEGMENT_BYTES = 1 << 15
 CHUNK_BYTES = 1 << 13
 _END = "\r\n\r\n"
 _VERSION = "WARC/1.1\r\n"
+# Only the last of a record's line ends is part of this. With more of them, a record that ends in several
+# blank lines could hide the next one from Spark's reader, where its read buffer ends between them.
+_NEXT = "\r\n" + _VERSION
 # Chunks end inside this text wherever a payload holds it, so only records begin with it.
 _BEFORE_VERSION_END = re.compile(rb"(?<=WARC/1)(?=\.1\r\n)")
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -148,7 +151,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             head, _, block = value.as_py().removeprefix(_VERSION.encode()).partition(b"\r\n\r\n")
             field = _fields(head)
             size = int(field.get("content-length", -1))
-            if size < 0 or block[size:] not in (b"", b"\r\n\r\n") or len(block) < size:
+            if size < 0 or block[size:] not in (b"\r\n", b"\r\n\r\n") or len(block) < size:
                 raise ArchiveError(f"record {field.get('warc-record-id')} is cut short or has no length")
             number, total = field.get("warc-segment-number"), field.get("warc-segment-total-length")
             out.append((field.get("warc-segment-origin-id", field.get("warc-record-id")), int(number) if number else None,
@@ -203,7 +206,7 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     written without an id has a NULL page_id; ids of archives made elsewhere
     are NULL too.
     """
-    lines = spark.read.option("lineSep", _END + _VERSION).text(path)
+    lines = spark.read.option("lineSep", _NEXT).text(path)
     cut = F.col("value").contains("\r\nWARC-Segment-Number:")  # also true where only a payload says so: a group of one
 
     def rows(chosen: DataFrame) -> DataFrame:

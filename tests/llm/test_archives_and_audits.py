@@ -37,6 +37,17 @@ def test_archive_round_trip(spark, segment_bytes):
     assert Counter((r.page_id, r.refers_to) for r in found if r.record_type == "revisit") == Counter([(3, 2), (None, None), (5, 5), (6, 5)])
 
 
+def test_records_are_told_apart_wherever_a_read_buffer_ends(spark):
+    path = fresh_dir(spark, "archive-test")
+    write_archive(spark.range(400).selectExpr("id page_id", "'u' url", "repeat('x', int(id)) html").coalesce(1), path)
+    spark.conf.set("io.file.buffer.size", "61")
+    try:
+        found = read_archive(spark, path).collect()
+    finally:
+        spark.conf.unset("io.file.buffer.size")
+    assert {r.page_id: r.html for r in found} == {i: "x" * i for i in range(400)}
+
+
 def test_short_payloads_are_not_revisited_and_empty_tables_give_no_rows(spark):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], "page_id long, url string, html string")
     for rows, want in ((pages, {1: None, 2: None, 3: None, 4: 3}), (pages.limit(0), {})):
