@@ -20,42 +20,42 @@ def composed(text: pa.Array) -> pa.Array:
     return pa.array([t and unicodedata.normalize("NFC", t) for t in text.to_pylist()], pa.string())
 
 
-def search_outcomes(actions: DataFrame, checkpoint=None) -> DataFrame:
+def search_outcomes(actions: DataFrame) -> DataFrame:
     """Per search term: searches, and how many led to a click, an order or a payment.
 
     A search owns its session's rows from its second up to the next later
-    search. Rows are folded to one per session and second, and seconds are
-    numbered by the searches so far: within hours of a session, plus the
-    searches of its earlier hours. So a very long session is not sorted in one
-    task, and an owned stretch may still span hours. Terms differ neither by
-    case, outer spaces nor Unicode form; only distinct keywords are
-    normalized. ``checkpoint`` (a DataFrame -> DataFrame function) computes
-    the folded seconds once for all their uses.
+    search. Rows are shuffled once, by session and hour, so a very long session
+    is not sorted in one task. An hour's last search also owns the rows before
+    the session's next search in later hours: these outcomes come from one row
+    per session and hour. Rows that are neither a search nor an outcome are
+    left out. Terms differ neither by case, outer spaces nor Unicode form; only
+    distinct keywords are normalized.
     """
+    outcomes = ["clicked", "ordered", "paid"]
     rows = actions.where(F.col("session_id").isNotNull() & F.col("action_time").isNotNull()).select(
         "session_id", ntz_epoch_seconds(F.col("action_time")).alias("at"),
         F.when(F.trim("search_keyword") != "", F.col("search_keyword")).alias("keyword"),
         (F.col("click_product_id").isNotNull() | F.col("click_category_id").isNotNull()).alias("clicked"),
         (F.col("order_category_ids").isNotNull() | F.col("order_product_ids").isNotNull()).alias("ordered"),
         (F.col("pay_category_ids").isNotNull() | F.col("pay_product_ids").isNotNull()).alias("paid"),
-    )
-    outcomes = ["clicked", "ordered", "paid"]
-    seconds = rows.groupBy("session_id", "at", "keyword").agg(
-        F.count("*").alias("n"), *(F.max(o).alias(o) for o in outcomes)).withColumn("bucket", F.floor(F.col("at") / BUCKET_SECONDS))
-    if checkpoint is not None:
-        seconds = checkpoint(seconds)
-    folded = seconds.groupBy("session_id", "bucket", "at").agg(
-        F.max(F.col("keyword").isNotNull()).cast("int").alias("searched"), *(F.max(o).alias(o) for o in outcomes))
-    hours = folded.groupBy("session_id", "bucket").agg(F.sum("searched").alias("searches"))
-    before = hours.select("session_id", "bucket", (F.sum("searches").over(
-        Window.partitionBy("session_id").orderBy("bucket")) - F.col("searches")).alias("before"))
-    within = F.sum("searched").over(Window.partitionBy("session_id", "bucket").orderBy("at"))
-    numbered = folded.withColumn("within", within).join(before, ["session_id", "bucket"]).withColumn("number", F.col("within") + F.col("before"))
-    owned = numbered.where("number > 0").groupBy("session_id", "number").agg(
-        F.max(F.when(F.col("searched") == 1, F.col("at"))).alias("at"), *(F.max(o).cast("int").alias(o) for o in outcomes))
-    searches = seconds.where("keyword IS NOT NULL").select("session_id", "at", "keyword", "n").join(owned, ["session_id", "at"])
-    counts = [F.sum("n").alias("searches"), *(F.sum(F.col("n") * F.col(o)).alias(f"{o}_searches") for o in outcomes)]
-    per_keyword = searches.groupBy("keyword").agg(*counts)
+    ).where("keyword IS NOT NULL OR clicked OR ordered OR paid").withColumn("hour", F.floor(F.col("at") / BUCKET_SECONDS))
+    hour = Window.partitionBy("session_id", "hour")
+    searched = F.when(F.col("keyword").isNotNull(), F.col("at"))  # used for both parts below, so that they share one shuffle
+    owned = rows.withColumn("search", F.max(searched).over(hour.orderBy("at")))
+
+    # Outcomes before an hour's first search belong to the last search of an earlier hour.
+    hours = owned.groupBy("session_id", "hour").agg(
+        F.max(searched).alias("last"), *(F.max(F.col("search").isNull() & F.col(o)).alias(o) for o in outcomes))
+    earlier = Window.partitionBy("session_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    later = hours.withColumn("search", F.max("last").over(earlier)).where("search IS NOT NULL AND (clicked OR ordered OR paid)").groupBy(
+        "session_id", F.floor(F.col("search") / BUCKET_SECONDS).alias("hour"), "search").agg(*(F.max(o).alias(f"later_{o}") for o in outcomes))
+
+    own = Window.partitionBy("session_id", "hour", "search")
+    searches = owned.where("search IS NOT NULL").select(
+        "session_id", "hour", "search", "keyword", *(F.max(o).over(own).alias(o) for o in outcomes)).where("keyword IS NOT NULL")
+    per_keyword = searches.join(later, ["session_id", "hour", "search"], "left").groupBy("keyword").agg(
+        F.count("*").alias("searches"),
+        *(F.count_if(F.col(o) | F.coalesce(F.col(f"later_{o}"), F.lit(False))).alias(f"{o}_searches") for o in outcomes))
     term = F.lower(F.trim(composed("keyword")))
     return per_keyword.withColumn("term", term).groupBy("term").agg(
         *(F.sum(name).alias(name) for name in ["searches", *(f"{o}_searches" for o in outcomes)]))
