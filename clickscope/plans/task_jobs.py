@@ -19,7 +19,7 @@ from clickscope.functions.buckets import half_up_share, ratio_columns
 from clickscope.operators import pages, products, sampling, stats
 from clickscope.operators.actions import normalize_actions
 from clickscope.operators.filters import SessionFilter, filter_sessions, task_filter_condition
-from clickscope.operators.sessions import USER_ATTRIBUTES, seconds_between
+from clickscope.operators.sessions import USER_ATTRIBUTES, by_session, seconds_between
 from clickscope.operators.task_index import candidate_sessions
 from clickscope.plans.common import (
     DEFAULT_PAGE_TASK,
@@ -166,7 +166,7 @@ class AllTasksResult:
 def session_days(actions: DataFrame) -> DataFrame:
     """Partial session roll-up per (arrival date, session): the form from
     which any date range's sessions are combined without rescanning."""
-    return actions.groupBy(F.col("date"), "session_id").agg(
+    return by_session(actions, "date").groupBy("date", "session_id").agg(
         F.min("user_id").alias("user_id"),
         F.collect_set("search_keyword").alias("kw"),
         F.collect_set("click_category_id").alias("cat"),
