@@ -13,34 +13,37 @@ def action_quality_report(raw: DataFrame, users: DataFrame, cities: DataFrame) -
     """Per arrival date: rows, repeated rows, NULL session ids, bad times,
     late rows, unknown users and cities, NULL users.
 
-    Identical rows are folded first (one shuffle on all columns, NULLs equal),
-    so the dimension lookups run once per distinct row with its multiplicity.
-    Both dimension lookups are planned by measured size: broadcast when
-    under the broadcast threshold, shuffled otherwise.
+    Rows are counted per date, user and city first, so the dimension lookups
+    run over these counts. Distinct rows (all columns equal, NULLs equal) are
+    counted apart: rows are shuffled before they are compared, because a
+    comparison within each part of the log would hold nearly all of that part
+    in memory and find few repeats.
     """
     columns = [f.name for f in VISIT_ACTIONS.fields]
-    distinct_rows = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-    known_users = users.select("user_id", F.lit(True).alias("_known_user")).distinct()
-    known_cities = cities.select("city_id", F.lit(True).alias("_known_city"))
-    flagged = distinct_rows.join(known_users, "user_id", "left").join(
-        known_cities, "city_id", "left"
-    )
     t = parse_action_time(F.col("action_time"))
-    n = F.col("_n")
+    counts = raw.groupBy("date", "user_id", "city_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("session_id").isNull()).alias("null_session_rows"),
+        F.count_if(t.isNull()).alias("bad_time_rows"),
+        F.count_if(t.isNotNull() & (F.to_date(t) < F.try_to_date(F.col("date"), "yyyy-MM-dd"))).alias("late_rows"),
+    )
+    known_users = users.select("user_id", F.lit(True).alias("_known_user")).distinct()
+    known_cities = cities.select("city_id", F.lit(True).alias("_known_city")).distinct()
+    flagged = counts.join(known_users, "user_id", "left").join(known_cities, "city_id", "left")
 
     def rows_where(cond):
-        return F.sum(F.when(cond, n).otherwise(0)).cast("bigint")
+        return F.when(cond, F.col("rows")).otherwise(0)
 
-    return flagged.groupBy("date").agg(
-        F.sum(n).cast("bigint").alias("rows"),
-        F.sum(n - 1).cast("bigint").alias("repeated_rows"),
-        rows_where(F.col("session_id").isNull()).alias("null_session_rows"),
-        rows_where(t.isNull()).alias("bad_time_rows"),
-        rows_where(t.isNotNull() & (F.to_date(t) < F.try_to_date(F.col("date"), "yyyy-MM-dd"))).alias("late_rows"),
+    flags = flagged.select(
+        "date", "rows", F.lit(0).alias("_distinct"), "null_session_rows", "bad_time_rows", "late_rows",
         rows_where(F.col("user_id").isNotNull() & F.col("_known_user").isNull()).alias("unknown_user_rows"),
         rows_where(F.col("city_id").isNotNull() & F.col("_known_city").isNull()).alias("unknown_city_rows"),
         rows_where(F.col("user_id").isNull()).alias("null_user_rows"),
     )
+    distinct = raw.select(*columns).repartition(*columns).distinct().groupBy("date").agg(F.count(F.lit(1)).alias("_distinct"))
+    totals = flags.unionByName(distinct, allowMissingColumns=True).groupBy("date").agg(
+        *(F.sum(c).cast("bigint").alias(c) for c in flags.columns if c != "date"))
+    return totals.select("date", "rows", (F.col("rows") - F.col("_distinct")).alias("repeated_rows"), *flags.columns[3:])
 
 
 # DuckDB SQL for action_quality_report over the raw tables; a time is
