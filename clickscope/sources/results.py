@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,22 @@ def _sql_literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+# Partitions that a task writes side by side. Beyond them it sorts its remaining rows by partition.
+OPEN_PARTITIONS = 64
+
+
+@contextmanager
+def _side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Writes within leave out the sort by partition, which holds all rows of a task in memory."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, OPEN_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 class ResultStore:
     """A folder of partitioned result tables."""
 
@@ -92,7 +110,8 @@ class ResultStore:
             rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # By path: an insert into the table would take the option for nothing and empty all other tags.
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(tag_column).parquet(self.path(table))
+            with _side_by_side(df.sparkSession):
+                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(tag_column).parquet(self.path(table))
             present = {r[0] for r in rows.select(tag_column).distinct().collect()}
         finally:
             if keep:
