@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.functions.buckets import half_up_share, ratio_columns
 from clickscope.operators import pages, products, sampling, stats
-from clickscope.operators.actions import normalize_actions
+from clickscope.operators.actions import actions_by_date, normalize_actions
 from clickscope.operators.filters import SessionFilter, filter_sessions, task_filter_condition
 from clickscope.operators.sessions import USER_ATTRIBUTES, by_session, seconds_between
 from clickscope.operators.task_index import candidate_sessions
@@ -72,6 +74,13 @@ def _stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _sample_detail(spark: SparkSession, tables_dir: str, params, sample: DataFrame, size: int) -> DataFrame:
+    """Detail rows of a task's sample. The raw log is cut to the sampled
+    sessions before its texts are parsed, which costs more than reading them."""
+    raw = actions_by_date(tables.scan_actions(spark, tables_dir), params.start_text, params.end_text)
+    return sampling.session_detail(normalize_actions(sampling.session_actions(raw, sample, at_most=size)), params.task_id)
+
+
 @dataclass
 class SessionTaskResult:
     stats: DataFrame
@@ -91,9 +100,7 @@ def run_session_task(spark: SparkSession, tables_dir: str, task_id: int, store_r
     sample = _stable(sampling.sample_sessions(sessions, quotas, size, seed))
     store.replace_task(SAMPLE_TABLE, _tag(sampling.session_sample_text(sample), task_id), task_id)
 
-    actions = typed_actions(spark, tables_dir, params.start_text, params.end_text)
-    detail = sampling.session_detail(sampling.session_actions(actions, sample, at_most=size), task_id)
-    store.replace_task(DETAIL_TABLE, detail, task_id)
+    store.replace_task(DETAIL_TABLE, _stable(_sample_detail(spark, tables_dir, params, sample, size)), task_id)
     return SessionTaskResult(
         stats=store.read_task(STATS_TABLE, STATS_COLUMNS, task_id),
         sample=store.read_task(SAMPLE_TABLE, SAMPLE_COLUMNS, task_id),
@@ -141,9 +148,7 @@ def sink_session_detail(spark: SparkSession, tables_dir: str, task_id: int = DEF
     params = task(spark, tables_dir, task_id)
     store = result_store(spark, store_root)
     sample = _task_sample(spark, tables_dir, params, size, seed)
-    actions = typed_actions(spark, tables_dir, params.start_text, params.end_text)
-    detail = sampling.session_detail(sampling.session_actions(actions, sample, at_most=size), task_id)
-    store.replace_task(DETAIL_TABLE, detail, task_id)
+    store.replace_task(DETAIL_TABLE, _sample_detail(spark, tables_dir, params, sample, size), task_id)
     return store.read_task(DETAIL_TABLE, DETAIL_COLUMNS, task_id)
 
 
@@ -274,7 +279,7 @@ def page_conversion_task(spark: SparkSession, tables_dir: str, task_id: int = DE
         ).alias("convert_rate")
     )
     store = result_store(spark, store_root)
-    store.replace_task(CONVERSION_TABLE, text, task_id)
+    store.replace_task(CONVERSION_TABLE, _stable(text), task_id)
     return store.read_task(CONVERSION_TABLE, CONVERSION_COLUMNS, task_id)
 
 
@@ -287,7 +292,7 @@ def area_top_products_task(spark: SparkSession, tables_dir: str, task_id: int =
     clicks = products.area_product_clicks(actions, tables.scan_cities(spark, tables_dir))
     top = _tag(products.area_top_products(clicks, tables.scan_products(spark, tables_dir)), task_id)
     store = result_store(spark, store_root)
-    store.replace_task(AREA_TOP_TABLE, top, task_id)
+    store.replace_task(AREA_TOP_TABLE, _stable(top), task_id)
     return store.read_task(AREA_TOP_TABLE, AREA_TOP_COLUMNS, task_id)
 
 
@@ -301,29 +306,40 @@ TASK_JOBS = {
 }
 
 
+# Tasks that run side by side. While one writes or plans, or its last rows are computed, the others keep the cluster busy.
+TASKS_AT_ONCE = 4
+
+
+def _run_waiting(spark: SparkSession, tables_dir: str, store_root: str | None, task_id: int, task_type: str) -> tuple[int, str, str, int]:
+    """Run one waiting task, record how it ended and return its row of the report."""
+    store, status, rows = result_store(spark, store_root), "failed", 0
+    try:
+        if task_type not in TASK_JOBS:
+            raise TaskError(f"task {task_id}: no job runs tasks of type '{task_type}'")
+        run, written = TASK_JOBS[task_type]
+        run(spark, tables_dir, task_id, store_root)
+        rows = sum(store.read_task(table, ["task_id"], task_id).count() for table in written)
+        status = "finished"
+    except Exception:  # whatever stops one task must not stop the others
+        _log.exception("task %s failed", task_id)
+    store.replace_task(STATUS_TABLE, spark.createDataFrame([(status, task_id)], "task_status string, task_id bigint"), task_id)
+    return task_id, task_type, status, rows
+
+
 def pending_tasks_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Run every stored task whose status is 'created' and report how each ended.
 
-    Tasks run one after the other, each with the whole cluster. One that fails
-    is logged and marked as failed, and the next one starts; its own result
-    tables may keep what an earlier run wrote. The new status goes to the
-    result table ``task_status`` as soon as a task ends, so a job that is cut
-    off leaves a true record, and running it again replaces the same rows.
+    A few tasks run side by side and share the cluster; only their writes to
+    one result table take turns. One that fails is logged and marked as
+    failed, and the others go on; its own result tables may keep what an
+    earlier run wrote. The new status goes to the result table
+    ``task_status`` as soon as a task ends, so a job that is cut off leaves a
+    true record, and running it again replaces the same rows.
     """
     waiting = tables.scan_tasks(spark, tables_dir).where(F.col("task_status") == "created").select("task_id", "task_type")
-    store, ended = result_store(spark, store_root), []
-    schema = "task_id bigint, task_type string, task_status string, result_rows bigint"
-    for task_id, task_type in waiting.distinct().orderBy("task_id").collect():
-        status, rows = "failed", 0
-        try:
-            if task_type not in TASK_JOBS:
-                raise TaskError(f"task {task_id}: no job runs tasks of type '{task_type}'")
-            run, written = TASK_JOBS[task_type]
-            run(spark, tables_dir, task_id, store_root)
-            rows = sum(store.read_task(table, ["task_id"], task_id).count() for table in written)
-            status = "finished"
-        except Exception:  # whatever stops one task must not stop the others
-            _log.exception("task %s failed", task_id)
-        ended.append((task_id, task_type, status, rows))
-        store.replace_task(STATUS_TABLE, spark.createDataFrame([(status, task_id)], "task_status string, task_id bigint"), task_id)
-    return spark.createDataFrame(ended, schema)
+    tasks = waiting.distinct().orderBy("task_id").collect()
+    root = result_store(spark, store_root).root
+    run = inheritable_thread_target(spark)(lambda row: _run_waiting(spark, tables_dir, root, *row))
+    with ThreadPoolExecutor(TASKS_AT_ONCE) as pool:
+        ended = list(pool.map(run, tasks))
+    return spark.createDataFrame(ended, "task_id bigint, task_type string, task_status string, result_rows bigint")

@@ -10,6 +10,7 @@ tags are untouched, even when the new result has no rows.
 from __future__ import annotations
 
 import hashlib
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -41,8 +42,16 @@ def _side_by_side(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+_TURNS: dict[str, threading.RLock] = {}
+
+
 class ResultStore:
-    """A folder of partitioned result tables."""
+    """A folder of partitioned result tables.
+
+    Threads may share it: writes to one table, and looks at its files, take
+    turns, because Spark keeps the unfinished files of all writes to a table
+    in one folder and removes it after each.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -53,6 +62,9 @@ class ResultStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _turn(self, table: str) -> threading.RLock:
+        return _TURNS.setdefault(self.path(table), threading.RLock())
+
     def _catalog_name(self, table: str) -> str:
         return f"clickscope_{self._tag}_{table}"
 
@@ -75,21 +87,23 @@ class ResultStore:
 
     def ensure(self, table: str, schema, tag_column: str) -> None:
         """Create an empty table (folder and catalog entry) if it is missing."""
-        self._register(table, self.spark.createDataFrame([], schema), tag_column)
+        with self._turn(table):
+            self._register(table, self.spark.createDataFrame([], schema), tag_column)
 
     def replace(self, table: str, df: DataFrame, tag_column: str, tag_value) -> None:
         """Replace the rows of one tag value with ``df`` (which must carry only
         that tag value)."""
-        name = self._register(table, df, tag_column)
         view = f"clickscope_rows_{uuid.uuid4().hex[:12]}"
         payload = [f"`{c}`" for c in df.columns if c != tag_column]
         session = df.sparkSession  # a micro-batch frame lives in its own session
         df.where(F.col(tag_column) == F.lit(tag_value)).createOrReplaceTempView(view)
         try:
-            session.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{tag_column}` = {_sql_literal(tag_value)}) "
-                f"SELECT {', '.join(payload)} FROM {view}"
-            )
+            with self._turn(table):
+                name = self._register(table, df, tag_column)
+                session.sql(
+                    f"INSERT OVERWRITE TABLE {name} PARTITION (`{tag_column}` = {_sql_literal(tag_value)}) "
+                    f"SELECT {', '.join(payload)} FROM {view}"
+                )
         finally:
             session.catalog.dropTempView(view)
 
@@ -101,7 +115,8 @@ class ResultStore:
         values = sorted(set(tag_values))
         if not values:
             return
-        self._register(table, df, tag_column)
+        with self._turn(table):
+            self._register(table, df, tag_column)
         # Kept (memory, then disk) for the one write and the look-up of the
         # tags it held, so the rows are computed once; a lost block is
         # recomputed from the plan.
@@ -110,7 +125,7 @@ class ResultStore:
             rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # By path: an insert into the table would take the option for nothing and empty all other tags.
-            with _side_by_side(df.sparkSession):
+            with self._turn(table), _side_by_side(df.sparkSession):
                 rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(tag_column).parquet(self.path(table))
             present = {r[0] for r in rows.select(tag_column).distinct().collect()}
         finally:
@@ -131,9 +146,10 @@ class ResultStore:
         names.
         """
         reader = self.spark.read
-        if self.spark.catalog.tableExists(self._catalog_name(table)):
-            reader = reader.schema(self.spark.table(self._catalog_name(table)).schema)
-        return reader.parquet(self.path(table)).select(*columns)
+        with self._turn(table):
+            if self.spark.catalog.tableExists(self._catalog_name(table)):
+                reader = reader.schema(self.spark.table(self._catalog_name(table)).schema)
+            return reader.parquet(self.path(table)).select(*columns)
 
     def read_tag(self, table: str, columns: list[str], tag_column: str, tag_value) -> DataFrame:
         return self.read(table, columns).where(F.col(tag_column) == F.lit(tag_value))

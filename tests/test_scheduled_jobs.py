@@ -1,5 +1,7 @@
 """The daily report kept from loads, and the runner of waiting tasks."""
 
+import threading
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -56,6 +58,23 @@ def test_waiting_tasks_run_and_fail_alone(spark, sf001, odd_dir, scratch):
     assert status == {k: v[1] for k, v in found.items()}
 
 
+def test_waiting_tasks_run_side_by_side(spark, sf001, scratch, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def run(spark, tables_dir, task_id, store_root):
+        both.wait()  # passes only while another task runs
+        rows = spark.range(task_id).select("id", F.lit(task_id).cast("long").alias("task_id"))
+        ResultStore(spark, store_root).replace_task("made", rows, task_id)
+
+    monkeypatch.setattr(task_jobs, "TASK_JOBS", {"page": (run, ("made",))})
+    stored = spark.read.parquet(table_path(sf001, "analysis_requests")).limit(1).drop("task_id", "task_type", "task_status")
+    stored.crossJoin(spark.range(1, 9).select(F.col("id").alias("task_id"), F.lit("page").alias("task_type"), F.lit("created").alias("task_status"))
+                     ).write.parquet(table_path(f"{scratch}/tables", "analysis_requests"))
+    found = spark_rows(task_jobs.pending_tasks_job(spark, f"{scratch}/tables", f"{scratch}/results"))
+    assert sorted(found) == [(k, "page", "finished", k) for k in range(1, 9)]
+    assert ResultStore(spark, f"{scratch}/results").read("made", ["id"]).count() == 36
+
+
 def test_each_sink_writes_what_it_returns(spark, odd_dir, scratch):
     for job, table, columns in (
         (task_jobs.sink_session_stats, task_jobs.STATS_TABLE, task_jobs.STATS_COLUMNS),
