@@ -24,6 +24,7 @@ _LOW = np.uint64(0xFFFFFFFF)
 _ONE = np.uint64(1 << 32)
 _SHIFT = np.uint64(32)
 _SURE = 7  # highest confidence of a prediction
+_SURE_BITS = 3
 _SLOTS = 20  # bits of a slot of two preceding ids
 
 
@@ -35,9 +36,9 @@ class _Model:
         self.counts = np.zeros(vocabulary, np.int64)
         self.pending: list[np.ndarray] = []
         self.slots = np.zeros((2, lanes), np.int64)
-        self.before = np.zeros((2, lanes), np.int64)
-        self.next_id = [np.zeros(vocabulary, np.int32), np.zeros(1 << _SLOTS, np.int32)]
-        self.trust = [np.zeros(vocabulary, np.int8), np.zeros(1 << _SLOTS, np.int8)]
+        self.last = np.zeros(lanes, np.uint32)
+        # The id that is expected in each slot, with its confidence in the lowest bits.
+        self.expected = [np.zeros(vocabulary, np.int32), np.zeros(1 << _SLOTS, np.int32)]
         # By class of confidences: how often neither, order 1 and order 2 were right.
         self.right = np.tile([4.0, 0.5, 0.5], ((_SURE + 1) ** 2 * 2, 1))
         self.step = 0
@@ -49,30 +50,32 @@ class _Model:
             self.pending = []
         room = (1 << self.bits) - len(self.counts)
         self.share = 1 + self.counts * room // max(int(self.counts.sum()), 1)
-        self.bound = np.concatenate(([0], np.cumsum(self.share)))
+        self.bound = np.concatenate(([0], np.cumsum(self.share))).astype(np.int32)
+        self.share = self.share.astype(np.int32)
         self.total = int(self.bound[-1])
         self.id_at = None
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids predicted by one and by two preceding ids, and the extra shares of each."""
-        self.guess = [table[slot] for table, slot in zip(self.next_id, self.slots, strict=True)]
-        self.sure = [table[slot] for table, slot in zip(self.trust, self.slots, strict=True)]
-        same = self.guess[0] == self.guess[1]
-        self.kind = (self.sure[0] * np.int64(_SURE + 1) + self.sure[1]) * 2 + same
-        odds = np.minimum(self.right[:, 1:] / self.right[:, :1], 30.0) * self.total
-        extra = odds.astype(np.int64)[self.kind]
-        return self.guess[0], self.guess[1], extra[:, 0] * ~same, extra[:, 1]
+        self.found = [table.take(slot) for table, slot in zip(self.expected, self.slots, strict=True)]
+        self.guess = [found >> _SURE_BITS for found in self.found]
+        self.sure = [found & _SURE for found in self.found]
+        differ = self.guess[0] != self.guess[1]
+        self.kind = ((self.sure[0] << _SURE_BITS | self.sure[1]) << 1) | ~differ
+        odds = (np.minimum(self.right[:, 1:] / self.right[:, :1], 30.0) * self.total).astype(np.int32)
+        return self.guess[0], self.guess[1], odds[:, 0].take(self.kind) * differ, odds[:, 1].take(self.kind)
 
     def learn(self, ids: np.ndarray) -> None:
         hits = [guess == ids for guess in self.guess]
         outcome = np.where(hits[1], 2, hits[0])
         self.right += np.bincount(self.kind * 3 + outcome, minlength=self.right.size).reshape(self.right.shape)
-        for table, trust, slot, guess, sure, hit in zip(self.next_id, self.trust, self.slots, self.guess, self.sure, hits, strict=True):
-            table[slot] = np.where(hit | (sure > 0), guess, ids)
-            trust[slot] = np.clip(np.where(hit, sure + 1, sure - 1), 0, _SURE)
-        self.before[1], self.before[0] = self.before[0], ids
+        fresh = ids << _SURE_BITS
+        for table, slot, found, sure, hit in zip(self.expected, self.slots, self.found, self.sure, hits, strict=True):
+            table[slot] = np.where(hit, found + (sure < _SURE), np.where(sure > 0, found - 1, fresh))
+        own = ids.astype(np.uint32)
         self.slots[0] = ids
-        self.slots[1] = ((self.before[0] * 0x9E3779B1 + self.before[1] * 0x85EBCA77) & 0xFFFFFFFF) >> (32 - _SLOTS)
+        self.slots[1] = (own * np.uint32(0x9E3779B1) + self.last * np.uint32(0x85EBCA77)) >> np.uint32(32 - _SLOTS)
+        self.last = own
         self.pending.append(ids)
         self.step += 1
         if self.step < 8 or self.step % 16 == 0:
@@ -86,14 +89,14 @@ class _Model:
         first, second = np.where(swap, two, one), np.where(swap, one, two)
         a, b = np.where(swap, extra_two, extra_one), np.where(swap, extra_one, extra_two)
         # Take the extra shares out of the position, the smaller id's first.
-        at = np.maximum(at - a, np.minimum(at, self.bound[first + 1] - 1))
-        at = np.maximum(at - b, np.minimum(at, self.bound[second + 1] - 1))
-        return self.id_at[at].astype(np.int64)
+        at = np.maximum(at - a, np.minimum(at, self.bound.take(first + 1) - 1))
+        at = np.maximum(at - b, np.minimum(at, self.bound.take(second + 1) - 1))
+        return self.id_at.take(at)
 
 
 def _share(model: _Model, ids, one, two, extra_one, extra_two):
-    start = model.bound[ids] + extra_one * (one < ids) + extra_two * (two < ids)
-    size = model.share[ids] + extra_one * (one == ids) + extra_two * (two == ids)
+    start = model.bound.take(ids) + extra_one * (one < ids) + extra_two * (two < ids)
+    size = model.share.take(ids) + extra_one * (one == ids) + extra_two * (two == ids)
     return start.astype(np.uint64), size.astype(np.uint64)
 
 
@@ -114,7 +117,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
         raise ValueError("ids above 4,194,303 are not supported")
     lanes = max(1, -(-n // STEPS))
     steps = -(-n // lanes)
-    grid = np.zeros(lanes * steps, np.int64)
+    grid = np.zeros(lanes * steps, np.int32)
     grid[:n] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
     model = _Model(lanes, vocabulary)
@@ -167,7 +170,7 @@ def decode_ids(block: bytes) -> np.ndarray:
         guesses = model.predict()
         total = guesses[2] + guesses[3] + model.total
         unit = width // total.astype(np.uint64)
-        row = model.find(np.minimum(((code - low) // unit).astype(np.int64), total - 1), *guesses)
+        row = model.find(np.minimum(((code - low) // unit).astype(np.int64), total - 1).astype(np.int32), *guesses)
         start, size = _share(model, row, *guesses)
         low += unit * start
         width = unit * size

@@ -4,13 +4,15 @@ A tokenizer stays loaded in its Python worker; the ids of words are kept for
 one task only. Texts are cut into units: a run of white space with the characters up to the
 next space. Neither kind of tokenizer here ever joins a character with a space
 behind it into one token, so units can be encoded alone, and their ids strung
-together are those of the whole text.
+together are those of the whole text. Where a tokenizer also keeps letters apart
+from a mark behind them, units end there too, and a word is the same unit with and without it.
 """
 
 from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -51,11 +53,12 @@ class Vocabulary:
     first: np.ndarray
     size: np.ndarray
     data: np.ndarray
+    marks: str = ""  # ASCII marks that never share a token with a letter before them
 
     @classmethod
-    def of(cls, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]) -> Vocabulary:
+    def of(cls, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes], marks: str = "") -> Vocabulary:
         size = np.array([len(t) for t in tokens], np.int64)
-        return cls(encode, np.cumsum(size) - size, size, np.frombuffer(b"".join(tokens), np.uint8))
+        return cls(encode, np.cumsum(size) - size, size, np.frombuffer(b"".join(tokens), np.uint8), marks)
 
     def spelled(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of all ids, end to end."""
@@ -83,7 +86,17 @@ def byte_level(definition: str, spell_special: bool = False) -> Vocabulary:
     special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
     words = sorted(tokenizer.get_vocab(with_added_tokens=True).items(), key=lambda item: item[1])
     tokens = [w.encode() if w in special else bytes(map(byte_of.__getitem__, w)) for w, _ in words]
-    return Vocabulary.of(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], tokens)
+    return Vocabulary.of(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], tokens,
+                         _marks(tokenizer, special))
+
+
+def _marks(tokenizer, special: set[str]) -> str:
+    """Marks that the tokenizer splits from a letter before them, without those that follow a letter in a special token."""
+    if tokenizer.pre_tokenizer is None:
+        return ""
+    apart = [m for m in ".,;:!?" if len(tokenizer.pre_tokenizer.pre_tokenize_str(f"a{m}a")) > 1
+             and tokenizer.pre_tokenizer.pre_tokenize_str(f"a{m}a")[0][1] == (0, 1)]
+    return "".join(m for m in apart if not any(re.search(f"[A-Za-z]{re.escape(m)}", token) for token in special))
 
 
 @functools.lru_cache(maxsize=1)
@@ -98,8 +111,14 @@ def pieces(model: bytes) -> Vocabulary:
     return Vocabulary.of(lambda texts: [found or space for found in processor.encode([t[1:] for t in texts], num_threads=1)], tokens)
 
 
-def _cuts(data: np.ndarray) -> np.ndarray:
-    """Spaces that follow anything but white space."""
+def _cuts(data: np.ndarray, marks: str = "") -> np.ndarray:
+    """Spaces that follow anything but white space, and ``marks`` that follow an ASCII letter."""
+    if marks:
+        wanted = np.zeros(256, bool)
+        wanted[list(marks.encode())] = True
+        at = np.flatnonzero(wanted[data[1:]]) + 1
+        letter = (data[at - 1] | 0x20) - np.uint8(ord("a")) < 26
+        return np.sort(np.concatenate((_cuts(data), at[letter])))
     at = np.flatnonzero(data == 0x20)
     at = at[at > 0]
     one = data[at - 1]
@@ -119,7 +138,7 @@ def encode_units(vocabulary: Vocabulary, units: list[bytes]) -> tuple[np.ndarray
     size = np.fromiter(map(len, units), np.int64, len(units))
     start = np.cumsum(size) - size
     joined = np.zeros(int(size.sum()) + 1, bool)  # where a unit may follow the one before it in one string
-    joined[_cuts(np.frombuffer(b"".join(units), np.uint8))] = True
+    joined[_cuts(np.frombuffer(b"".join(units), np.uint8), vocabulary.marks)] = True
     fresh = ~joined[start]
     fresh[::_JOINED] = True
     groups = np.flatnonzero(fresh)
@@ -140,10 +159,10 @@ def encode_units(vocabulary: Vocabulary, units: list[bytes]) -> tuple[np.ndarray
 
 
 class Units:
-    """Numbers the distinct units of texts, forgetting all once there are more than ``keep``."""
+    """Numbers the distinct units of texts, forgetting all once there are more than ``keep``. Units also end before ``marks``."""
 
-    def __init__(self, learn: Callable[[list[bytes]], None], forget: Callable[[], None], keep: int = KEPT_UNITS):
-        self.learn, self.forget, self.keep = learn, forget, keep
+    def __init__(self, learn: Callable[[list[bytes]], None], forget: Callable[[], None], keep: int = KEPT_UNITS, marks: str = ""):
+        self.learn, self.forget, self.keep, self.marks = learn, forget, keep, marks
         self.known: dict[bytes, int] = {}
 
     def of(self, texts: pa.Array, lead: bytes = b"") -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -153,7 +172,7 @@ class Units:
                 data = np.insert(data, np.repeat(offsets[:-1], len(lead)), np.tile(np.frombuffer(lead, np.uint8), len(offsets) - 1))
                 offsets = offsets + len(lead) * np.arange(len(offsets))
             begins = np.zeros(len(data) + 1, bool)
-            begins[_cuts(data)] = True
+            begins[_cuts(data, self.marks)] = True
             begins[offsets] = True
             start = np.flatnonzero(begins)
             units = pa.Array.from_buffers(pa.binary(), len(start) - 1, [None, pa.py_buffer(start.astype(np.int32)), pa.py_buffer(data)])
@@ -161,7 +180,7 @@ class Units:
             if len(self.known) > self.keep:
                 self.known = {}
                 self.forget()
-            own = units.dictionary.to_pylist()
+            own = units.dictionary.to_numpy(zero_copy_only=False).tolist()
             found = list(map(self.known.get, own))
             new = [k for k, number in enumerate(found) if number is None]
             if new:
@@ -177,7 +196,7 @@ class TextEncoder:
 
     def __init__(self, definition: str, keep: int = KEPT_UNITS):
         self.vocabulary = byte_level(definition)
-        self.units = Units(self._learn, self._forget, keep)
+        self.units = Units(self._learn, self._forget, keep, self.vocabulary.marks)
         self._forget()
 
     def _forget(self) -> None:

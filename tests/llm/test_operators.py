@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from clickscope.llm.packing import pack_documents
 from clickscope.llm.quality import score_quality, train_quality
 from clickscope.llm.repeated_text import RepeatParams, remove_repeats
 from clickscope.llm.token_files import read_token_files, write_token_files
-from clickscope.llm.tokens import tokenizer_json
+from clickscope.llm.tokens import TextEncoder, tokenizer_json
 from clickscope.llm.top_k import top_inner_products
 from clickscope.llm.toxicity import score_toxicity, train_toxicity
 from clickscope.runtime import fresh_dir
@@ -138,6 +139,14 @@ def _want_ids(text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows():
+    encoder = TextEncoder(tokenizer_json())
+    texts = ["the word, the word. the word! the word", "word.<|endoftext|>, it's x.y;\n\n. a", "é, 中. 7, a  , b"]
+    (_, ids, bounds), = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == [_want_ids(t) for t in texts]
+    assert b" word" in encoder.units.known and not {b" word,", b" word.", b" word!"} & set(encoder.units.known)
+
+
 def test_token_files_round_trip(spark, docs, rows):
     path = fresh_dir(spark, "tokens-test")
     write_token_files(docs.where("doc_id > 0"), path, block_ids=700)
