@@ -15,6 +15,7 @@ from clickscope.llm.id_codec import decode_ids, encode_ids
 from clickscope.llm.tokens import TextEncoder, tokenizer_json
 
 BLOCK_IDS = 1 << 21
+KEPT_UNITS = 400_000  # about 70 MB with their ids; a forgotten word is encoded again
 _FILE = "shard long, block long, n_ids long, doc_ids array<long>, doc_lengths array<long>, payload binary"
 
 
@@ -29,7 +30,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], definition: str, block_ids: int)
                 ("shard", pa.int64()), ("block", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                 ("doc_lengths", pa.list_(pa.int64())), ("payload", pa.binary())]))
 
-    encoder = TextEncoder(definition)
+    encoder = TextEncoder(definition, KEPT_UNITS)
     for batch in batches:
         for first, ids, bounds in encoder.encode(batch.column(1)):
             parts.append(ids)
